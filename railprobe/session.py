@@ -29,7 +29,8 @@ def build_session(master: str = "local[*]", app: str = "railprobe", shuffle_part
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-         .config("spark.ui.enabled", "false"))
+         .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     if checkpoint_dir:
         b = b.config("spark.checkpoint.dir", checkpoint_dir)
     for k, v in (extra or {}).items():

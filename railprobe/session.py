@@ -75,7 +75,8 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    # Read with the written schema: partition values are not re-typed.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

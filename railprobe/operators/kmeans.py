@@ -41,7 +41,8 @@ class KMeansRun:
 
 def kmeans_runs(vectors: DataFrame, cols: list[str], k: int = 8, max_iter: int = 20, runs: int = 10,
                 seed: int = 42, threads: int = FIT_THREADS) -> list[KMeansRun]:
-    """Independent random-start fits; each run's cost is its sum of squared distances."""
+    """Independent random-start fits; each run's cost is the sum of squared
+    distances to its final centres."""
     data = VectorAssembler(inputCols=cols, outputCol="_features").transform(vectors).select("_features").cache()
 
     def run(i: int) -> KMeansRun:
@@ -53,7 +54,28 @@ def kmeans_runs(vectors: DataFrame, cols: list[str], k: int = 8, max_iter: int =
     with ThreadPoolExecutor(max_workers=threads) as pool:
         out = list(pool.map(run, range(runs)))
     data.unpersist()
-    return out
+    return final_costs(vectors, out, cols)
+
+
+def final_costs(vectors: DataFrame, runs: list[KMeansRun], cols: list[str]) -> list[KMeansRun]:
+    """Each run with `cost` set to the sum of squared distances to its final
+    centres and `sizes` to the points nearest each centre (ties to the
+    smaller index), for all runs in one pass over the vectors.
+
+    The fit's own training cost is measured before its last centre update,
+    so it is not the cost of the centres it returns.
+    """
+    aggs = []
+    for i, r in enumerate(runs):
+        d = F.array_min(distances_to(r.centres, cols))
+        aggs.append(F.sum(d * d).alias(f"c{i}"))
+        nearest = F.array_position(distances_to(r.centres, cols), d) - 1
+        for j in range(len(r.centres)):
+            aggs.append(F.count_if(nearest == j).alias(f"n{i}_{j}"))
+    row = vectors.agg(*aggs).first()
+    return [KMeansRun(r.seed, float(row[f"c{i}"] or 0.0), r.centres,
+                      [int(row[f"n{i}_{j}"]) for j in range(len(r.centres))], r.iterations)
+            for i, r in enumerate(runs)]
 
 
 def best_run(runs: list[KMeansRun]) -> KMeansRun:
@@ -63,7 +85,7 @@ def best_run(runs: list[KMeansRun]) -> KMeansRun:
 
 def distances_to(centres: list[list[float]], cols: list[str]) -> Column:
     """Array of Euclidean distances from the row's vector to each centre."""
-    return F.array(*[F.sqrt(sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)))
+    return F.array(*[F.sqrt(sum((F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, centre)))
                      for centre in centres])
 
 

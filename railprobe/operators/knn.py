@@ -123,7 +123,7 @@ def nearest_votes(train: DataFrame, test: DataFrame, d: int, k: int) -> DataFram
             "key", *[F.col(x).alias(f"y{i}") for i, x in enumerate(xs)], "entries",
             *[F.floor(F.col(x) / F.col("_s")).cast("long").alias(f"_n{i}") for i, x in enumerate(xs)])
         cand = t.join(r, ["key", *[f"_n{i}" for i in range(d)]])
-        dist = F.sqrt(sum((F.col(x) - F.col(f"y{i}")) ** 2 for i, x in enumerate(xs)))
+        dist = F.sqrt(sum((F.col(x) - F.col(f"y{i}")) * (F.col(x) - F.col(f"y{i}")) for i, x in enumerate(xs)))
         cand = cand.select(*vec, "_s", "_final", dist.alias("dist"), F.inline("entries"))
         w = Window.partitionBy(*vec).orderBy("dist", "id").rowsBetween(Window.unboundedPreceding, 0)
         kept = (cand.withColumn("_cum", F.sum("w").over(w))

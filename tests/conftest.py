@@ -46,6 +46,7 @@ def odd() -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for t in TABLES:
         p = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(p):

@@ -12,9 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-# Leading and trailing spaces and tabs; inner white space is kept.
-EDGE_WHITESPACE = r"^[ \t]+|[ \t]+$"
-
 # A plain decimal: optional sign, digits, optional point and digits,
 # optional exponent. Anything else (n/a, 1d, 0x10, empty) is not a number.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -25,8 +22,11 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing spaces and tabs; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Remove leading and trailing spaces and tabs; null stays null.
+
+    `btrim` with an explicit character set is a native string operation, so
+    it runs in generated code without a regular expression."""
+    return F.btrim(_col(c), F.lit(" \t"))
 
 
 def clean_text(c: str | Column) -> Column:

@@ -130,14 +130,14 @@ def filter_outliers(df: DataFrame, mode: str = "models", size: str = "size", age
     `models`: size < 1000 and age < 100. `charts`: size < 700 and either
     age < 100 or mgt present. Null and NaN fail every bound.
     """
-    s, a, m = null_nan(size), null_nan(age), null_nan(mgt)
+    # NaN compares above every number and null fails every comparison, so
+    # plain comparisons already reject both and stay pushable to the scan.
+    s, a, m = F.col(size), F.col(age), F.col(mgt)
     if mode == "models":
-        cond = (s < 1000) & (a < 100)
-    elif mode == "charts":
-        cond = (s < 700) & ((a < 100) | m.isNotNull())
-    else:
-        raise ValueError(f"mode must be one of {OUTLIER_MODES}")
-    return df.filter(F.coalesce(cond, F.lit(False)))
+        return df.filter((s < 1000) & (a < 100))
+    if mode == "charts":
+        return df.filter((s < 700) & ((a < 100) | (m.isNotNull() & ~F.isnan(m))))
+    raise ValueError(f"mode must be one of {OUTLIER_MODES}")
 
 
 def filter_label_set(df: DataFrame, label: str, values: Iterable[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from railprobe.functions.text import null_nan
 
-FIT_THREADS = 4
+FIT_THREADS = 10
 
 
 def complete_vectors(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataFrame:

@@ -12,9 +12,9 @@ row is quadratic, so the search is a grid join that stays exact:
    too: the answer depends on the vector only.
 2. With cell side s, every train vector within distance s of a test vector
    lies in the test vector's cell or a neighbouring one (3^d cells). The
-   candidates are found by an equi-join on cell coordinates; a test vector
-   is resolved when its k-th nearest candidate is within s, because then
-   no unseen point can be closer.
+   candidates are found by an equi-join on cell coordinates and only those
+   within distance s are kept; a test vector is resolved when at least k
+   of them remain, because then no unseen point can be closer.
 3. Unresolved vectors go to the next round with s four times larger; when
    s covers the whole data range every train vector is a candidate, so the
    last round is exact by construction.
@@ -27,19 +27,23 @@ Ties in distance go to the smaller id; repeated records count separately
 from __future__ import annotations
 
 import itertools
+import logging
 import math
+import time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railprobe.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 # Salt buckets for the first stage of the per-vector top-k cut.
 SALT_BUCKETS = 64
 # Growth of the cell side between rounds.
-GROWTH = 4.0
+GROWTH = 2.0
 # Expected train vectors per cell in the first round, as a multiple of k.
-CELL_LOAD = 0.5
+CELL_LOAD = 1.0
 
 
 def _dims(d: int) -> list[str]:
@@ -81,8 +85,11 @@ def nearest_votes(train: DataFrame, test: DataFrame, d: int, k: int) -> DataFram
     checkpoint_root(spark)
     xs = _dims(d)
     vec = ["key", *xs]
+    started = time.perf_counter()
     train_vecs = collapse_train(train, k).checkpoint()
     test_vecs = test.select(*vec).distinct().checkpoint()
+    log.info("collapsed to %d train and %d test vectors in %.1fs", train_vecs.count(), test_vecs.count(),
+             time.perf_counter() - started)
 
     # Per key: the first cell side and the side that covers all data.
     both = train_vecs.select(*vec).unionByName(test_vecs.select(*vec))
@@ -124,7 +131,11 @@ def nearest_votes(train: DataFrame, test: DataFrame, d: int, k: int) -> DataFram
             *[F.floor(F.col(x) / F.col("_s")).cast("long").alias(f"_n{i}") for i, x in enumerate(xs)])
         cand = t.join(r, ["key", *[f"_n{i}" for i in range(d)]])
         dist = F.sqrt(sum((F.col(x) - F.col(f"y{i}")) * (F.col(x) - F.col(f"y{i}")) for i, x in enumerate(xs)))
-        cand = cand.select(*vec, "_s", "_final", dist.alias("dist"), F.inline("entries"))
+        # Only candidates within the side can be among the k nearest of a
+        # vector resolved this round; the rest wait for a wider round.
+        cand = (cand.select(*vec, "_s", "_final", dist.alias("dist"), "entries")
+                .filter(F.col("_final") | (F.col("dist") <= F.col("_s") * (1 - 1e-9)))
+                .select(*vec, "_s", "_final", "dist", F.inline("entries")))
         w = Window.partitionBy(*vec).orderBy("dist", "id").rowsBetween(Window.unboundedPreceding, 0)
         kept = (cand.withColumn("_cum", F.sum("w").over(w))
                 .filter(F.col("_cum") - F.col("w") < k)
@@ -134,7 +145,10 @@ def nearest_votes(train: DataFrame, test: DataFrame, d: int, k: int) -> DataFram
             F.first("_final").alias("_final"),
             F.collect_list(F.struct("label", "take")).alias("votes"))
         done = per.filter(F.col("_final") | ((F.col("got") >= k) & (F.col("_kdist") <= F.col("_s") * (1 - 1e-9))))
+        started = time.perf_counter()
         done = done.select(*vec, "votes", "got").checkpoint()
+        log.info("round %d: side %s, %d vectors resolved in %.1fs", level, side, done.count(),
+                 time.perf_counter() - started)
         results.append(done)
         if all(final.values()):
             # Vectors with no train row under their key get no votes.

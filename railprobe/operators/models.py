@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from railprobe.session import materialize
 
 # Concurrent fits when many small models are trained.
-FIT_THREADS = 4
+FIT_THREADS = 8
 # Spark's deepest tree; used where a tree should grow without a depth limit.
 UNLIMITED_DEPTH = 30
 
@@ -78,7 +78,7 @@ def random_forest(trees: int = 10, max_depth: int = 10, seed: int = 42) -> Estim
                                                featureSubsetStrategy="sqrt", seed=seed)
 
 
-def perceptron(hidden: tuple[int, ...] = (5, 2), seed: int = 1, max_iter: int = 200) -> EstimatorFactory:
+def perceptron(hidden: tuple[int, ...] = (5, 2), seed: int = 1, max_iter: int = 100) -> EstimatorFactory:
     """Multilayer perceptron trained with L-BFGS."""
     return lambda d, c: MultilayerPerceptronClassifier(layers=[d, *hidden, max(c, 2)], solver="l-bfgs",
                                                        seed=seed, maxIter=max_iter)

@@ -92,13 +92,28 @@ def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
                     .alias("missing_fraction")))
 
 
-def approx_column_distinct_count(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-missing values per column.
+def _sketch_key(df: DataFrame, name: str) -> Column:
+    """The cleaned value in a form the HLL sketch accepts (text or integer).
 
-    One aggregate with a fixed-size sketch per column; the relative standard
-    deviation `rsd` = 1% keeps the error well inside 5%.
+    Doubles are keyed by their shortest text, with -0.0 folded into 0.0 so
+    equal numbers share a key."""
+    t = df.schema[name].dataType
+    x = _clean(df, name)
+    if isinstance(t, (DoubleType, FloatType)):
+        return (x + F.lit(0.0)).cast("string")
+    if isinstance(t, StringType):
+        return x
+    return x.cast("bigint")
+
+
+def approx_column_distinct_count(df: DataFrame, cols: list[str], lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-missing values per column.
+
+    One aggregate with one compact, mergeable sketch per column
+    (`hll_sketch_agg`); with 2^14 buckets the relative standard error is
+    about 0.8%, well inside 5%.
     """
-    wide = df.agg(*[F.approx_count_distinct(_clean(df, c), rsd=rsd).alias(f"_d{i}")
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(df, c), lg_k)).alias(f"_d{i}")
                     for i, c in enumerate(cols)])
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint")
                                  .alias("distinct_approx")) for i, c in enumerate(cols)])

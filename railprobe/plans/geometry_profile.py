@@ -21,7 +21,9 @@ FEATURES = list(G.feature_sets["geometry"])
 
 
 def geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, GEOMETRY)
+    """The export, spread over the cluster when it scans in few splits: every
+    job parses or strips all 41 text cells of every row."""
+    return read_table(spark, data_dir, GEOMETRY, spread=True)
 
 
 def _cells(df: DataFrame) -> list[str]:

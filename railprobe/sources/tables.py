@@ -22,9 +22,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table of a data folder.
+
+    A table stored as one large row group scans in a single task, and every
+    narrow step after it (cleaning, parsing) would run on one core. With
+    `spread`, a scan with fewer splits than the cluster's default
+    parallelism is redistributed round-robin; a table with enough splits
+    is read as it is, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def text_columns(df: DataFrame, exclude: tuple[str, ...] = ("row_number",)) -> list[str]:

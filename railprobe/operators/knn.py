@@ -26,6 +26,7 @@ Ties in distance go to the smaller id; repeated records count separately
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import logging
 import math
@@ -34,6 +35,7 @@ import time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railprobe.functions.hashing import poisson_count, unit_draw
 from railprobe.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -60,11 +62,10 @@ def collapse_train(train: DataFrame, k: int) -> DataFrame:
     w1 = Window.partitionBy(*vec, "_salt").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     stage1 = (salted.withColumn("_cum", F.sum("w").over(w1))
               .filter(F.col("_cum") - F.col("w") < k).drop("_cum", "_salt"))
-    w2 = Window.partitionBy(*vec).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    stage2 = (stage1.withColumn("_cum", F.sum("w").over(w2))
-              .filter(F.col("_cum") - F.col("w") < k).drop("_cum"))
-    return stage2.groupBy(*vec).agg(
-        F.collect_list(F.struct("id", "label", "w")).alias("entries"))
+    # Each vector now has at most SALT_BUCKETS * k entries; every entry
+    # weighs at least 1, so its k smallest ids always reach weight k.
+    entries = F.collect_list(F.struct("id", "label", "w"))
+    return stage1.groupBy(*vec).agg(F.slice(F.array_sort(entries), 1, k).alias("entries"))
 
 
 def _lookup(values: dict, key: Column) -> Column:
@@ -188,8 +189,6 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], label:
 def bag_features(features: list[str], bags: int, seed: int = 42) -> list[list[str]]:
     """For each bag, floor(d / 2) features drawn without replacement (at
     least one), chosen by hashing (seed, bag, feature)."""
-    import hashlib
-
     m = max(len(features) // 2, 1)
     out = []
     for b in range(bags):
@@ -204,8 +203,6 @@ def bagged_knn(train: DataFrame, test: DataFrame, features: list[str], label: st
     train rows with replacement (a Poisson count per row from the id hash)
     and half the features without; class shares of each bag's vote are
     averaged and the largest wins, ties to the smaller label."""
-    from railprobe.functions.hashing import poisson_count, unit_draw
-
     chosen = bag_features(features, bags, seed)
     d = len(chosen[0])
     xs = _dims(d)

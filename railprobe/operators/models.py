@@ -12,6 +12,7 @@ group key, so each fit reads only its own partition.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,6 @@ class FittedClassifier:
 
     def predict_with_probability(self, df: DataFrame, positive: str, out: str = "score") -> DataFrame:
         """Add `out`, the predicted probability of the `positive` label (0 when unseen)."""
-        from pyspark.ml.functions import vector_to_array
-
         scored = self.model.transform(df)
         if positive not in self.labels:
             return scored.select(*df.columns, F.lit(0.0).alias(out))
@@ -68,8 +68,12 @@ EstimatorFactory = Callable[[int, int], object]
 
 
 def decision_tree(max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> EstimatorFactory:
-    """Gini decision tree."""
-    return lambda d, c: DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed)
+    """Gini decision tree. Deep trees cache each row's node id between
+    levels (checkpointed to the checkpoint folder) instead of walking
+    every row down the tree again at each level."""
+    deep = max_depth > 10
+    return lambda d, c: DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed,
+                                               cacheNodeIds=deep, checkpointInterval=10)
 
 
 def random_forest(trees: int = 10, max_depth: int = 10, seed: int = 42) -> EstimatorFactory:
@@ -94,8 +98,6 @@ def linear_svm_one_vs_rest(train: DataFrame, test: DataFrame, features: list[str
     The binary fits run from a bounded thread pool over one cached, scaled
     train table; scoring adds one margin column per class in a single pass.
     """
-    from pyspark.ml.functions import vector_to_array
-
     classes = sorted(r[0] for r in train.select(label).distinct().collect())
     prep = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_raw"),
                             StandardScaler(inputCol="_raw", outputCol=FEATURES, withMean=True, withStd=True)]
@@ -161,6 +163,13 @@ def train_and_score(rows: DataFrame, features: list[str], label: str, estimator:
     return fitted.predict(test, keep=[id_col, label])
 
 
+def describe_tree(fitted: FittedClassifier) -> str:
+    """The fitted tree's split rules, with feature names and label text."""
+    text = fitted.model.stages[-1].toDebugString
+    text = re.sub(r"feature (\d+)", lambda m: fitted.features[int(m.group(1))], text)
+    return re.sub(r"Predict: (\d+)\.0", lambda m: f"Predict: {fitted.labels[int(m.group(1))]}", text)
+
+
 def held_out_accuracy(scored: DataFrame, label: str, pred: str = "prediction") -> tuple[int, float | None]:
     """(test rows, share predicted right) as scalars."""
     r = scored.agg(F.count(F.lit(1)).alias("n"),

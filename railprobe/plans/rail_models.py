@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railprobe.functions.text import clean_text
-from railprobe.operators import cleaning, evaluation, kmeans, knn, models, profiling, regions
+from railprobe.operators import cleaning, evaluation, kmeans, knn, models, regions
 from railprobe.operators.features import prepare_model_rows
 from railprobe.plans.spec import RAIL_SPEC, RAIL_VECTOR, SPLIT_SEED, TEST_PERCENT
-from railprobe.session import scratch_path
+from railprobe.session import broadcast_if_small, scratch_path
 from railprobe.sources.tables import DEFECT_CLASSES, RAIL, read_table
 
 S = RAIL_SPEC
@@ -170,7 +170,6 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     """The first n test rows by defect_id, numbered, shortlist joined with ', '."""
     top = defect_shortlist(spark, data_dir).orderBy(S.id_col).limit(n)
     # The window numbers the n rows left after the limit.
-    from pyspark.sql import Window
     rank = F.row_number().over(Window.orderBy(S.id_col)).cast("int")
     return top.select(rank.alias("n"), S.id_col, S.label, F.array_join("shortlist", ", ").alias("shortlist_text"))
 
@@ -188,7 +187,6 @@ def _grouped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir, THREE)
     classes = read_table(spark, data_dir, DEFECT_CLASSES).select(
         F.col("defect_type").alias("_code"), "defect_group").dropna(subset=["defect_group"])
-    from railprobe.session import broadcast_if_small
     return (rows.join(broadcast_if_small(classes), rows[S.label] == F.col("_code"), "inner")
             .drop("_code").cache())
 
@@ -235,11 +233,10 @@ def hierarchical_report(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     """The hierarchy's accuracy, its confusion matrix of groups and the first 20 test rows."""
     pred = hierarchical_predictions(spark, data_dir).cache()
     groups = sorted(r[0] for r in pred.select("defect_group").distinct().collect())
-    from pyspark.sql import Window
     first = pred.orderBy(S.id_col).limit(20)
     return {
         "predictions": pred,
-        "accuracy": evaluation.accuracy_and_error(pred.withColumn("_t", F.col(S.label)), "_t", "predicted_type"),
+        "accuracy": evaluation.accuracy_and_error(pred, S.label, "predicted_type"),
         "group_confusion": evaluation.confusion_matrix(pred, "defect_group", "predicted_group", groups),
         "preview": first.select(F.row_number().over(Window.orderBy(S.id_col)).cast("int").alias("n"), "*"),
     }
@@ -258,6 +255,15 @@ def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None)
     return both.select(S.id_col, "before", "after")
 
 
+def tree_describe(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
+    """Readable split rules of the six-feature tree fitted on the train rows,
+    one row per line, with feature positions replaced by their names."""
+    rows = model_rows(spark, data_dir, SIX)
+    fitted = models.fit_classifier(_train(rows), SIX, S.label, models.decision_tree(max_depth))
+    text = models.describe_tree(fitted)
+    return spark.createDataFrame(list(enumerate(text.splitlines())), "line int, rule string")
+
+
 def accuracy_and_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per division of the majority-type-per-subdivision rule."""
     clean = cleaning.clean_table(read_table(spark, data_dir, RAIL).select(S.label, *S.region))
@@ -343,7 +349,6 @@ def region_similarity_groups(spark: SparkSession, data_dir: str, threshold: floa
     if steps is not None:
         steps["distances"] = pairs
         steps["groups"] = groups
-    from railprobe.session import broadcast_if_small
     mapping = broadcast_if_small(groups.select(*region, "group_division", "group_sub_division"))
     tagged = rows.join(mapping, region, "inner")
     members = {(r["group_division"], r["group_sub_division"]): r["n"] for r in
@@ -353,11 +358,3 @@ def region_similarity_groups(spark: SparkSession, data_dir: str, threshold: floa
     return spark.createDataFrame([(*r.key, members[r.key], r.records, r.score) for r in res],
                                  "group_division string, group_sub_division string, regions bigint, "
                                  "records bigint, score double")
-
-
-def busiest_subdivision_rows(df: DataFrame, division: str, subdivision_col: str, division_col: str) -> DataFrame:
-    """Rows of the most frequent subdivision within one division (exact match)."""
-    top = profiling.busiest_group(df, [subdivision_col])
-    if top is None:
-        return df.limit(0)
-    return df.filter((F.col(subdivision_col) == F.lit(top[0])) & (F.col(division_col) == F.lit(division)))

@@ -41,11 +41,6 @@ def test_merge_small_case(spark):
     assert {r["r"]: r["group_r"] for r in out} == {"a": "a", "b": "a", "c": "a"}
 
 
-def _majority_share(rows):
-    train = Counter(r["defect_type"] for r in rows)
-    return train
-
-
 def test_tree_and_forest_beat_majority(spark, sf01):
     rows = rail_models.model_rows(spark, sf01, rail_models.SIX)
     train = rows.filter(~F.col("is_test"))

@@ -55,7 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None and current is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if current is None:
         sc.setCheckpointDir(root)
         current = sc.getCheckpointDir()

@@ -20,18 +20,24 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from railprobe.functions.text import parse_decimal
 
+# The decoder runs in Python workers; ship this module's code with the task
+# so executors need only the standard library, pandas and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"

@@ -10,10 +10,8 @@ across files.
 `ingest_workbooks_once` runs the conversion as a Structured Streaming
 query with `trigger(availableNow=True)`: the file source's checkpoint
 remembers which listing files were converted, so a later run or a restart
-converts only new uploads. Each micro-batch is written to its own folder
-named by batch id with overwrite, so a replayed batch replaces its own
-output instead of duplicating it, and paths converted by earlier batches
-are skipped.
+converts only new uploads, and the parquet file sink commits each
+micro-batch exactly once. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -181,9 +179,12 @@ def ingest_workbooks_once(spark: SparkSession, listing_dir: str, target: str, ch
 
     `listing_format` is `parquet` for stored binary-file listings in
     `listing_dir` or `binaryFile` for a folder of workbooks; `pattern`
-    (a file-name glob) picks files of the folder. Converted records go to
-    `<target>/records/batch=<id>`, unreadable files to
-    `<target>/quarantine/batch=<id>`.
+    (a file-name glob) picks files of the folder. Decoded rows (records and
+    unreadable files with their reason) go to `<target>/decoded` through
+    Spark's parquet file sink, whose commit log makes each micro-batch
+    visible exactly once: files of an interrupted batch are never read, and
+    the replayed batch writes new ones. Paths already in the output are
+    skipped, so a workbook listed again is not converted twice.
     """
     reader = spark.readStream
     if pattern:
@@ -193,32 +194,14 @@ def ingest_workbooks_once(spark: SparkSession, listing_dir: str, target: str, ch
                   .withColumnRenamed("modificationTime", "modification_time"))
     else:
         stream = reader.schema(LISTING_SCHEMA).parquet(listing_dir)
-    records_root, quarantine_root = f"{target}/records", f"{target}/quarantine"
-
-    def done_paths(batch_id: int) -> DataFrame | None:
-        parts = []
-        for root in (records_root, quarantine_root):
-            try:
-                seen = spark.read.parquet(root)
-            except AnalysisException:
-                continue
-            parts.append(seen.filter(F.col("batch") != batch_id).select("path"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
-
-    def convert_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = done_paths(batch_id)
-        todo = batch if seen is None else batch.join(seen, "path", "left_anti")
-        decoded = decode_workbooks(todo, columns, sheet).persist()
-        typed_records(decoded, columns, numeric).write.mode("overwrite").parquet(f"{records_root}/batch={batch_id}")
-        quarantine(decoded).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        decoded.unpersist()
-
-    query = (stream.writeStream.foreachBatch(convert_batch).option("checkpointLocation", checkpoint)
+    out = f"{target}/decoded"
+    try:
+        done = spark.read.parquet(out).select("path").distinct()
+        stream = stream.join(done, "path", "left_anti")
+    except AnalysisException:
+        pass
+    query = (decode_workbooks(stream, columns, sheet).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_converted(spark, target, columns, numeric)
@@ -230,13 +213,15 @@ def read_converted(spark: SparkSession, target: str, columns: list[str], numeric
     schema = StructType([StructField("path", StringType()), StructField("sheet_row", LongType()),
                          *[StructField(c, DoubleType() if c in num else StringType()) for c in columns]])
     try:
-        return spark.read.parquet(f"{target}/records").select("path", "sheet_row", *columns)
+        decoded = spark.read.parquet(f"{target}/decoded")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return typed_records(decoded, columns, numeric)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Unreadable workbooks seen so far, with the reason."""
     try:
-        return spark.read.parquet(f"{target}/quarantine").select("path", "reason", "batch")
+        return quarantine(spark.read.parquet(f"{target}/decoded"))
     except AnalysisException:
-        return spark.createDataFrame([], "path string, reason string, batch int")
+        return spark.createDataFrame([], "path string, reason string")

@@ -2,14 +2,18 @@
 
 A Structured Streaming aggregation over a folder of parquet files: the
 counts live in the checkpointed state store, and each micro-batch writes
-the complete current table over the previous one, so the output always
-holds the latest counts. A restart with the same checkpoint resumes from
-the committed offsets and state, giving the same final table.
+the complete current table as a new version (`batch=<id>/attempt=<uuid>`);
+nothing is overwritten. Readers take the latest batch. A restart with the
+same checkpoint resumes from the committed offsets and state, giving the
+same final table; a replayed batch writes an identical new attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railprobe.functions.text import clean_text
@@ -29,9 +33,18 @@ def running_label_counts(spark: SparkSession, source_dir: str, schema: StructTyp
               .groupBy(label).count().withColumnRenamed("count", "n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("errorifexists").parquet(f"{output}/batch={batch_id}/attempt=run-{uuid.uuid4().hex}")
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return latest_counts(spark, output, label)
+
+
+def latest_counts(spark: SparkSession, output: str, label: str) -> DataFrame:
+    """The counts of the latest published batch (one attempt of it)."""
+    versions = spark.read.parquet(output)
+    last = versions.agg(F.max("batch")).first()[0]
+    first_attempt = versions.filter(F.col("batch") == last).agg(F.min("attempt")).first()[0]
+    return (versions.filter((F.col("batch") == last) & (F.col("attempt") == first_attempt))
+            .select(label, "n"))

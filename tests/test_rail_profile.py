@@ -24,3 +24,28 @@ def test_job_matches_sql(spark, name, folder, request):
     path = request.getfixturevalue(folder)
     df = getattr(rail_profile, name)(spark, path)
     assert_matches_sql(df, reference_sql(name), path)
+
+
+def test_first_seen_codes_small_case(spark):
+    from railprobe.operators import features
+
+    df = spark.createDataFrame([(1, "b"), (2, None), (3, "a"), (4, "b")], "id long, c string")
+    got = [r["c"] for r in features.encode_first_seen(df, ["c"], "id").orderBy("id").collect()]
+    assert got == [0, None, 1, 0]
+
+
+def test_split_small_case(spark):
+    from railprobe.functions.hashing import id_hash
+
+    df = spark.range(4).select("id")
+    got = [r[0] for r in df.select(id_hash("id", 42) % 100).orderBy("id").collect()]
+    assert got == [35, 68, 95, 26]
+
+
+def test_label_groups_small_case(spark, sf01):
+    from railprobe.operators import profiling
+
+    df = spark.createDataFrame([(1, "TDD"), (2, "BB "), (3, "SW"), (4, "EFBW")], "defect_id long, defect_type string")
+    classes = spark.read.parquet(f"{sf01}/defect_classes.parquet")
+    got = {r[0]: r[2] for r in profiling.map_label_group(df, classes).collect()}
+    assert got == {1: "T", 2: "B", 3: "W", 4: None}

@@ -21,9 +21,13 @@ NO_NULL_TEXT = "\u0000"
 
 
 def number_rows(df: DataFrame, order_by: str, name: str = "row_number") -> DataFrame:
-    """Add `name` = 0, 1, 2 ... following `order_by` (ties in any order)."""
-    staged = (df.repartitionByRange(order_by).sortWithinPartitions(order_by)
-              .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    """Add `name` = 0, 1, 2 ... following `order_by` (ties in any order).
+
+    The range key carries a per-row tiebreaker, so many rows sharing one key
+    value (a group of copies) are split across partitions, not sent to one."""
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    staged = (tied.repartitionByRange(order_by, "_tie").sortWithinPartitions(order_by, "_tie")
+              .select(*df.columns, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
     staged = materialize(staged, "numbered")
     parts = sorted((r["_pid"], r["n"], r["first"]) for r in
                    staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect())

@@ -106,7 +106,9 @@ def linear_svm_one_vs_rest(train: DataFrame, test: DataFrame, features: list[str
 
     def run(c: str):
         data = base.select(FEATURES, F.coalesce(F.col(label) == F.lit(c), F.lit(False)).cast("double").alias("_y"))
-        return LinearSVC(maxIter=max_iter, regParam=reg, featuresCol=FEATURES, labelCol="_y").fit(data)
+        # The features are standardised once above, not again per class.
+        return LinearSVC(maxIter=max_iter, regParam=reg, standardization=False, featuresCol=FEATURES,
+                         labelCol="_y").fit(data)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         fitted = list(pool.map(run, classes))

@@ -74,3 +74,21 @@ def test_small_cases(spark):
     assert (d["mean"], d["variance"], d["missing"]) == (2.0, 1.0, 1)
     hist = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "x double")
     assert [r["n"] for r in profiling.numeric_histogram(hist, "x", 2).collect()] == [1, 2]
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_same_result_after_repartition(spark, odd, parts):
+    from railprobe.operators import features
+    from tests.conftest import assert_same_rows, rows_of
+
+    rail = spark.read.parquet(f"{odd}/rail_defects.parquet")
+    moved = rail.repartition(parts)
+    cases = [
+        lambda df: profiling.column_profile(df, ["division", "sub_division", "defect_type", "size"]),
+        lambda df: profiling.cohort_label_histogram(cleaning.clean_table(df), "defect_type", {}),
+        lambda df: profiling.keep_large_groups(df, ["division", "sub_division"], 700).select("defect_id"),
+        lambda df: features.encode_first_seen(df, ["side", "track_type"], "defect_id"),
+        lambda df: profiling.top_labels_crosstab(df, "age", "defect_type", 5),
+    ]
+    for case in cases:
+        assert_same_rows(rows_of(case(rail)), rows_of(case(moved)))

@@ -7,8 +7,7 @@
   `explode(sequence(i + 1, R - 1))` and two equi-joins on the region
   number; there is no cross join and no pairing of rows within a label.
   The distance is computed from the two maps with higher-order functions.
-* Groups are connected components of the "close" graph, found by repeated
-  min-label propagation over joins, checkpointed every round.
+* Groups are connected components of the "close" graph.
 """
 
 from __future__ import annotations
@@ -16,11 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railprobe.session import broadcast_if_small, checkpoint_root
-
-# Rounds of label propagation before giving up; the number of rounds needed
-# is the diameter of the largest group.
-MAX_ROUNDS = 200
+from railprobe.operators.components import connected_components
+from railprobe.session import broadcast_if_small
 
 
 def region_distributions(df: DataFrame, region: list[str], label: str, normalize: bool = True) -> DataFrame:
@@ -88,39 +84,15 @@ def region_chi2_distance(df: DataFrame, region: list[str], label: str, normalize
     return region_pairs(numbered, region)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(rid, comp): the smallest rid reachable from each vertex.
-
-    `vertices` has `rid`; `edges` has `rid_a`, `rid_b` (undirected). Each
-    round sends every vertex's label across its edges and keeps the
-    minimum; the labels are checkpointed to the shared checkpoint folder so
-    the lineage stays one round deep.
-    """
-    checkpoint_root(vertices.sparkSession)
-    und = (edges.select(F.col("rid_a").alias("src"), F.col("rid_b").alias("dst"))
-           .union(edges.select(F.col("rid_b").alias("src"), F.col("rid_a").alias("dst"))).cache())
-    labels = vertices.select("rid", F.col("rid").alias("comp")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        sent = und.join(labels, und["src"] == labels["rid"]).select(F.col("dst").alias("rid"), "comp")
-        new = sent.union(labels).groupBy("rid").agg(F.min("comp").alias("comp")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("comp", "old"), "rid")
-                      .filter(F.col("comp") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    und.unpersist()
-    return labels
-
-
 def merge_similar_regions(numbered: DataFrame, pairs: DataFrame, region: list[str],
                           threshold: float) -> DataFrame:
     """Each region with the name of its group: regions are merged when a
     chain of pairs each within `threshold` links them, and a group is named
     by its smallest member in key order."""
     edges = pairs.filter(F.col("distance") <= F.lit(threshold)).select("rid_a", "rid_b")
-    comps = connected_components(numbered.select("rid"), edges)
+    linked = connected_components(edges, "rid_a", "rid_b").select(F.col("node").alias("rid"), "component")
+    comps = (numbered.select("rid").join(broadcast_if_small(linked), "rid", "left")
+             .select("rid", F.coalesce("component", "rid").alias("comp")))
     names = numbered.select(F.col("rid").alias("comp"), *[F.col(k).alias(f"group_{k}") for k in region])
     return (numbered.select("rid", *region).join(comps, "rid")
             .join(broadcast_if_small(names), "comp")

@@ -5,18 +5,19 @@
   under it, never to a machine-local temporary folder.
 * `materialize` writes a DataFrame there and reads it back, cutting the
   lineage so a lost executor costs a re-read, not a recomputation.
-* `broadcast_if_small` broadcasts a dimension only after counting it.
+* `broadcast_if_small` broadcasts a dimension only after measuring it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that joins may broadcast; above it they shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest dimension that joins may broadcast; above it they shuffle.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def build_session(master: str = "local[*]", app: str = "railprobe", shuffle_partitions: int = 8,
@@ -45,14 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from `spark.checkpoint.dir` (or an already set checkpoint folder
     of the context); the context is pointed at it so `DataFrame.checkpoint`
-    works. When neither is configured, a folder under the session's
-    warehouse (`spark.sql.warehouse.dir`, the shared location managed
-    tables live in) is used and set as the checkpoint folder.
+    works. When neither is configured, a local session uses a folder under
+    `spark.sql.warehouse.dir`. A cluster session is refused: its warehouse
+    may be a machine-local folder, which other executors cannot read.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if root is None and current is None:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
     if current is None:
@@ -78,14 +81,14 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cache and count a dimension; hint a broadcast only when it is small.
+def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Write a dimension out once, measure it, and hint a broadcast if it is small.
 
-    The count is the size check: above `max_rows` the join is left to the
-    planner (sort-merge or shuffled hash), so a dimension that grows with
-    the data never lands whole on every executor.
+    The measure is the length of its rows as JSON text, an upper estimate of
+    their size in memory. Above `max_bytes` the join is left to the planner
+    (sort-merge or shuffled hash), so a dimension that grows with the data
+    never lands whole on every executor.
     """
-    dim = dim.cache()
-    if dim.count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    dim = materialize(dim, "dimension")
+    size = dim.select(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns))))).first()[0]
+    return F.broadcast(dim) if (size or 0) <= max_bytes else dim

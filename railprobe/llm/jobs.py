@@ -7,9 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railprobe.llm import decontamination, language_id, mixing, sharding, simhash_dedup, token_files
+from railprobe.llm import (
+    decontamination,
+    interpolated_lm,
+    language_id,
+    mixing,
+    nearest_neighbours,
+    quality,
+    sharding,
+    simhash_dedup,
+    token_files,
+    toxicity,
+)
 from railprobe.llm.text import id_fold
-from railprobe.session import scratch_path
+from railprobe.session import broadcast_if_small, scratch_path
 from railprobe.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -42,6 +53,45 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", mixing.token_count(F.col("text")).alias("n_tokens"), "weight", "pass", "place")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a model of four fifths of them."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = id_fold(F.col("doc_id"), 5) == 1
+    scored = interpolated_lm.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def _labelled(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
+    """Labelled documents outside the fold that is held out."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", label).filter(id_fold(F.col("doc_id"), 5) != 0)
+    return docs.join(broadcast_if_small(labels), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from four fifths of the labels."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit_toxicity(_labelled(spark, data_dir, docs, "toxic"))
+    scored = docs.select("doc_id", toxicity.toxicity(docs, model).alias("score"))
+    return scored.select("doc_id", (id_fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected quality grade of each document and whether it is probably good enough to keep."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = quality.fit_quality(_labelled(spark, data_dir, docs, "quality"), "quality")
+    graded = docs.select("doc_id", quality.quality(docs, model, wanted=1).alias("grade"))
+    return graded.select("doc_id", (id_fold(F.col("doc_id"), 5) == 0).alias("held_out"), "grade.expected_grade",
+                         F.col("grade.tail_probability").alias("score"),
+                         (F.col("grade.tail_probability") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those with a known one."""
     docs = _documents(spark, data_dir).select("doc_id", "text", "lang")

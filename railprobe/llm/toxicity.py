@@ -46,7 +46,7 @@ def _sums(terms: np.ndarray, first: np.ndarray, weight: np.ndarray, pair: np.nda
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, factors: int = 4, epochs: int = 15,
-        rate: float = 0.2, shrink: float = 2e-3, min_texts: int = 10, seed: int = 42) -> dict:
+        rate: float = 0.2, shrink: float = 2e-3, min_texts: int = 3, seed: int = 42) -> dict:
     """Fit on hashed texts and their 0/1 labels; `prior` is the share of toxic texts among all labelled ones."""
     if not len(toxic) or toxic.min() == toxic.max():
         return {"terms": np.zeros(0, np.uint32), "weight": np.full(1, _logit(prior)), "pair": np.zeros((1, factors))}

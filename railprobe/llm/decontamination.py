@@ -1,18 +1,19 @@
 """Benchmark passages in training documents, by a positional inverted index.
 
 The index stores a posting (term, document, position) for every place where a
-document has a word of the test set. It is written as files sorted by term, so
-the posting list of a rare term is read without the rest.
+document has a word of the test set.
 
-A search opens with the rarest word of every test window. The positions in its
-list, less the word's offset in the test item, say where the item would have to
-begin in a document. The lists of the item's other words, adjusted by their own
-offsets, are intersected with these beginnings; runs of consecutive words that
-remain are the matches. A common word is therefore looked up only at places
-that a rare word has already named, however long its own list is.
+A search opens with the rarest words of every test window. The positions in
+their lists, less the word's offset in the test item, say where the item would
+have to begin in a document; a beginning counts if all of these lists have it.
+The lists of the item's other words, adjusted by their own offsets, are
+intersected with the beginnings that remain; runs of consecutive words are the
+matches. A common word is therefore looked up only at places that rare words
+have already named, however long its own list is.
 
 With `slop`, the same search also returns proximity matches: windows whose
-words all occur within `slop` places of where the phrase would have them.
+words all occur within `slop` places of where the phrase would have them, as
+seen from the rarest word.
 
 Everything runs as built-in DataFrame functions.
 """
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railprobe.llm.text import alphanumeric_words
+from railprobe.llm.text import alphanumeric_words, count_words
 from railprobe.session import broadcast_if_small, materialize
 
 
@@ -41,21 +42,28 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Write the postings (term, doc_id, pos) of the documents' words that `terms` has."""
     vocabulary = broadcast_if_small(terms.select("term").distinct())
     words = docs.select("doc_id", F.posexplode(alphanumeric_words(F.col("text"))).alias("pos", "term"))
-    return materialize(words.join(vocabulary, "term").select("term", "doc_id", "pos").sortWithinPartitions("term"),
-                       "postings")
+    return materialize(words.join(vocabulary, "term").select("term", "doc_id", "pos"), "postings")
 
 
-def rarest_terms(terms: DataFrame, index: DataFrame, window: int) -> DataFrame:
-    """(item_key, offset, term): for each window of each item, its rarest word in the index."""
+def rarest_terms(terms: DataFrame, index: DataFrame, window: int, lists: int = 3) -> DataFrame:
+    """(item_key, choice, needed, turn, offset, term): the `lists` rarest words of each window of each item.
+
+    Windows with the same rarest words are one `choice`; `turn` 0 is the
+    rarest, `needed` the number of words. A window with a word that no
+    document has cannot occur and is left out.
+    """
     counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     last_start = F.greatest(F.col("n_words") - window, F.lit(0))
     starts = F.sequence(F.greatest(F.col("offset") - (window - 1), F.lit(0)), F.least("offset", last_start))
-    in_windows = (terms.join(counts, "term", "left")
-                  .select("item_key", "offset", "term", F.coalesce("n", F.lit(0)).alias("n"),
-                          F.explode(starts).alias("start")))
-    rarest = in_windows.groupBy("item_key", "start").agg(F.min(F.struct("n", "offset", "term")).alias("r"))
-    # A window with a word that no document has cannot occur.
-    return rarest.filter("r.n > 0").select("item_key", "r.offset", "r.term").distinct()
+    words = (terms.join(counts, "term", "left")
+             .select("item_key", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term").alias("word"),
+                     F.explode(starts).alias("start"))
+             .groupBy("item_key", "start").agg(F.sort_array(F.collect_list("word")).alias("words")))
+    rarest = words.filter(F.col("words")[0]["n"] > 0).select("item_key", F.slice("words", 1, lists).alias("rarest"))
+    return rarest.distinct().select(
+        "item_key", F.xxhash64("rarest").alias("choice"), F.size("rarest").alias("needed"),
+        F.posexplode("rarest").alias("turn", "word")).select(
+        "item_key", "choice", "needed", "turn", "word.offset", "word.term")
 
 
 def phrase_matches(index: DataFrame, terms: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -67,12 +75,17 @@ def phrase_matches(index: DataFrame, terms: DataFrame, window: int = 10, slop: i
     false; such a run includes the exact one, and its places are those that
     the phrase would take.
     """
-    opening = broadcast_if_small(rarest_terms(terms, index, window))
-    begins = (index.join(opening, "term")
-              .select("doc_id", "item_key", (F.col("pos") - F.col("offset")).alias("begin")).distinct())
+    near = F.sequence(F.lit(-slop), F.lit(slop))
+    opening = rarest_terms(terms, index, window).withColumn(
+        "offset", F.explode(F.when(F.col("turn") == 0, F.array("offset")).otherwise(
+            F.transform(near, lambda d: F.col("offset") + d))))
+    begins = (index.join(broadcast_if_small(opening), "term")
+              .groupBy("doc_id", "item_key", "choice", "needed", (F.col("pos") - F.col("offset")).alias("begin"))
+              .agg(F.bit_or(F.expr("shiftleft(1, turn)")).alias("met"))
+              .filter(F.bit_count("met") == F.col("needed")).select("doc_id", "item_key", "begin").distinct())
     begins = materialize(begins, "beginnings")
     items = broadcast_if_small(terms)
-    drift = F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0)
+    drift = F.explode(near)
     due = (begins.join(items, "item_key")
            .select("doc_id", "item_key", "item_id", "n_words", "begin", "offset", "term", drift.alias("drift"))
            .withColumn("pos", F.col("begin") + F.col("offset") + F.col("drift")))
@@ -107,7 +120,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
         F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id").cast("string")))).alias("item_ids"),
         F.count_distinct(F.when(~F.col("exact"), F.col("item_id"))).alias("n_near_items"))
     result = broadcast_if_small(by_doc.join(hit, "doc_id", "left"))
-    words = docs.select("doc_id", F.size(alphanumeric_words(F.col("text"))).cast("long").alias("n_words"))
+    words = docs.select("doc_id", count_words(F.col("text")).alias("n_words"))
     return words.join(result, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

@@ -33,7 +33,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that lie in ten consecutive words of a benchmark item, and which items."""
     found = decontamination.contamination(
-        _documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=10, slop=2)
+        _documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=10, slop=1)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "n_near_items")

@@ -29,6 +29,12 @@ def alphanumeric_words(text: Column) -> Column:
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
+def count_words(text: Column) -> Column:
+    """The number of `alphanumeric_words`."""
+    words = F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
+    return F.coalesce(F.size(F.coalesce(words, F.array().cast("array<string>"))), F.lit(0)).cast("long")
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """A fold from 0 to `folds` - 1 for a document, from the CRC-32 of its id as text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,22 +32,42 @@ SEGMENT_IDS = 1 << 20
 PIECES_KEPT = 600_000
 # A letter or digit before a stop always ends a token, so white space may be put there.
 BEFORE_STOP = re.compile(r"(?<=[^\W_])(?=[.,])")
+# Letters that are composed already and that lower-case one by one.
+LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 FILE_SCHEMA = ("part int, segment int, doc_ids array<long>, n_tokens array<int>, n_ids long, "
                "blocks array<struct<first_id: long, n_ids: int, planes: array<binary>>>")
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class Pieces(dict):
     """Ids of the text pieces met so far, as bytes; pieces that are not kept are encoded again."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.characters = tokenizer, tokenizer.model, byte_characters()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if LATIN_WORD.fullmatch(piece):  # one word, whose form the vocabulary's model takes as it is
+            word = piece.lower()
+            if word != piece:
+                return self[word]
+            known = word.encode().decode("latin-1").translate(self.characters)
+            ids = [token.id for token in self.model.tokenize(known)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = np.array(ids, dtype="<u4").tobytes()
         if len(self) < PIECES_KEPT:
-            self[piece] = ids
-        return ids
+            self[piece] = packed
+        return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of a text. The tokenizer drops white space and never joins across it."""
@@ -79,6 +99,9 @@ def from_planes(planes: list[bytes], n: int) -> np.ndarray:
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, unit: str = "byte") -> None:
     """Encode the texts of `docs` (doc_id, text), each with `end_id` after it, and write them to `path`.
 
+    The tokenizer lower-cases, splits words from other characters and codes
+    them by bytes; texts are encoded piece by piece on that ground.
+
     A null text is empty. Rows with equal doc_id follow each other, ordered by
     text. `unit` is "byte" or "bit".
     """
@@ -115,13 +138,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInPandas(encode, FILE_SCHEMA).write.option("compression", "none").parquet(path)
 
 
-def read_token_files(docs_path: str, spark) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of every document in the files at a path.
+def read_token_files(path: str, spark: SparkSession) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) of every document in the files at `path`.
 
     `start` counts the ids of all documents before it; `ids_crc32` is the
     CRC-32 of the document's ids as little-endian 32-bit integers.
     """
-    files = spark.read.schema(FILE_SCHEMA).parquet(docs_path)
+    files = spark.read.schema(FILE_SCHEMA).parquet(path)
     index = files.select("part", "segment", "n_ids")
     earlier = (Window.unboundedPreceding, -1)
     parts = index.groupBy("part").agg(F.sum("n_ids").alias("n")).select(

@@ -45,7 +45,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(words.join(vocabulary, "term").select("term", "doc_id", "pos"), "postings")
 
 
-def rarest_terms(terms: DataFrame, index: DataFrame, window: int, lists: int = 3) -> DataFrame:
+def rarest_terms(terms: DataFrame, index: DataFrame, window: int, lists: int = 2) -> DataFrame:
     """(item_key, choice, needed, turn, offset, term): the `lists` rarest words of each window of each item.
 
     Windows with the same rarest words are one `choice`; `turn` 0 is the

@@ -65,17 +65,20 @@ def final_costs(vectors: DataFrame, runs: list[KMeansRun], cols: list[str]) -> l
     The fit's own training cost is measured before its last centre update,
     so it is not the cost of the centres it returns.
     """
-    aggs = []
+    def nearest(number: int, run: KMeansRun) -> Column:
+        apart = [F.struct(sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)).alias("d"),
+                          F.lit(j).alias("centre")) for j, centre in enumerate(run.centres)]
+        return F.struct(F.lit(number).alias("run"), F.array_min(F.array(*apart)).alias("near"))
+
+    found = vectors.select(F.explode(F.array(*[nearest(i, r) for i, r in enumerate(runs)])).alias("f"))
+    sums = {(r["run"], r["centre"]): (r["cost"], r["n"]) for r in
+            found.groupBy("f.run", "f.near.centre").agg(F.sum("f.near.d").alias("cost"), F.count(F.lit(1)).alias("n"))
+            .collect()}
+    out = []
     for i, r in enumerate(runs):
-        d = F.array_min(distances_to(r.centres, cols))
-        aggs.append(F.sum(d * d).alias(f"c{i}"))
-        nearest = F.array_position(distances_to(r.centres, cols), d) - 1
-        for j in range(len(r.centres)):
-            aggs.append(F.count_if(nearest == j).alias(f"n{i}_{j}"))
-    row = vectors.agg(*aggs).first()
-    return [KMeansRun(r.seed, float(row[f"c{i}"] or 0.0), r.centres,
-                      [int(row[f"n{i}_{j}"]) for j in range(len(r.centres))], r.iterations)
-            for i, r in enumerate(runs)]
+        own = [sums.get((i, j), (0.0, 0)) for j in range(len(r.centres))]
+        out.append(KMeansRun(r.seed, float(sum(c for c, _ in own)), r.centres, [n for _, n in own], r.iterations))
+    return out
 
 
 def best_run(runs: list[KMeansRun]) -> KMeansRun:

@@ -33,6 +33,8 @@ from railprobe.session import materialize
 
 # Concurrent fits when many small models are trained.
 FIT_THREADS = 8
+# Most files that hold the rows of one group.
+FILES_PER_GROUP = 8
 # Spark's deepest tree; used where a tree should grow without a depth limit.
 UNLIMITED_DEPTH = 30
 
@@ -82,14 +84,14 @@ def random_forest(trees: int = 10, max_depth: int = 10, seed: int = 42) -> Estim
                                                featureSubsetStrategy="sqrt", seed=seed)
 
 
-def perceptron(hidden: tuple[int, ...] = (5, 2), seed: int = 1, max_iter: int = 100) -> EstimatorFactory:
+def perceptron(hidden: tuple[int, ...] = (5, 2), seed: int = 1, max_iter: int = 200) -> EstimatorFactory:
     """Multilayer perceptron trained with L-BFGS."""
     return lambda d, c: MultilayerPerceptronClassifier(layers=[d, *hidden, max(c, 2)], solver="l-bfgs",
                                                        seed=seed, maxIter=max_iter)
 
 
 def linear_svm_one_vs_rest(train: DataFrame, test: DataFrame, features: list[str], label: str,
-                           keep: list[str], max_iter: int = 25, reg: float = 0.01,
+                           keep: list[str], max_iter: int = 100, reg: float = 0.01,
                            threads: int = FIT_THREADS) -> DataFrame:
     """Linear SVMs, one per class against the rest, on features standardised
     on the train rows; each test row gets the class with the highest margin
@@ -194,10 +196,12 @@ def fit_per_group(rows: DataFrame, group_cols: list[str], features: list[str], l
     """One classifier per group, fit on its train rows and scored on its test rows.
 
     The rows are written once partitioned by the group columns, so each fit
-    prunes to its own partition. Group sizes come from one aggregate; a
+    prunes to its own partition. They are dealt by group and a salt first, so
+    a group is a few files, however many tasks read the input. Group sizes come from one aggregate; a
     group whose train or test side is empty gets a null score.
     """
-    table = materialize(rows, "groups", partition_by=group_cols)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_GROUP))
+    table = materialize(rows.repartition(*group_cols, salt), "groups", partition_by=group_cols)
     sizes = {tuple(r[c] for c in group_cols): (r["n"], r["n_train"], r["n_test"]) for r in
              table.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
                                             F.count_if(~F.col(test_flag)).alias("n_train"),

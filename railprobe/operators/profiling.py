@@ -335,8 +335,11 @@ def keep_large_groups(df: DataFrame, keys: list[str], min_rows: int = 700) -> Da
     keyed = df.select("*", *[clean_text(k).alias(t) for k, t in zip(keys, tmp)])
     big = (keyed.groupBy(*tmp).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= min_rows).select(*tmp))
-    big = broadcast_if_small(big)
-    return keyed.join(big, tmp, "left_semi").drop(*tmp)
+    big = broadcast_if_small(big.select(*[F.col(t).alias(f"_big{t}") for t in tmp]))
+    same = F.lit(True)
+    for t in tmp:  # a missing key is a group like any other
+        same = same & F.col(t).eqNullSafe(F.col(f"_big{t}"))
+    return keyed.join(big, same, "left_semi").drop(*tmp)
 
 
 def map_label_group(df: DataFrame, classes: DataFrame, label: str = "defect_type",

@@ -50,5 +50,9 @@ def geometry_export_run(spark: SparkSession, data_dir: str, division: str = GEOM
 
 
 def geometry_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exception-type counts overall, in complete rows and in the busiest subdivision."""
-    return geometry_export_run(spark, data_dir)["label_counts"]
+    """Write every report of the run; return the exception-type counts overall, in complete rows and in the
+    busiest subdivision."""
+    reports = geometry_export_run(spark, data_dir)
+    written = {name: df if name == "rows" else materialize(df, f"geometry-export-{name.replace('_', '-')}")
+               for name, df in reports.items()}
+    return written["label_counts"]

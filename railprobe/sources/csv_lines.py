@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railprobe.functions.text import clean_text, strip_ws
+from railprobe.session import broadcast_if_small
 
-# A quoted CSV cell: a double quote, anything but quotes or doubled quotes, a quote.
-QUOTED_CELL = r'"([^"]|"")*"'
-# Most distinct header texts a set of exports may have.
-MAX_HEADERS = 10_000
+# Quoted text: a doubled quote ends one such stretch and begins the next.
+QUOTED_TEXT = r'"[^"]*"'
 
 
 def header_names(header: str) -> list[str]:
@@ -32,7 +31,7 @@ def header_names(header: str) -> list[str]:
 
 def cell_count(line: Column) -> Column:
     """Number of cells in a CSV line: commas outside quoted cells, plus one."""
-    unquoted = F.regexp_replace(line, QUOTED_CELL, "")
+    unquoted = F.regexp_replace(line, QUOTED_TEXT, "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
@@ -48,30 +47,36 @@ def parse_export_lines(lines: DataFrame, file_col: str = "file_name", line_no_co
     """Rows of the data lines of every file, cells stripped, empty as null,
     with `source_file` and `source_line` telling where each row came from.
 
-    A file's first line is its header; lines equal to any header and blank
-    lines are not data. Lines whose cell count differs from the header's
-    are set aside in `rejected` with the count. The first cell (the
-    exported row number) is dropped when `drop_index`.
+    A file's first line is its header and names the file's cells, so files
+    may order their columns differently; a column that a file lacks is null.
+    Lines equal to any header and blank lines are not data. Lines whose cell
+    count differs from their header's are set aside in `rejected` with the
+    count. The unnamed first cell (the exported row number) is dropped when
+    `drop_index`.
     """
-    headers = lines.groupBy(file_col).agg(F.min_by(line_col, line_no_col).alias("header"))
-    texts = [r[0] for r in headers.select("header").distinct().limit(MAX_HEADERS + 1).collect()]
-    if len(texts) > MAX_HEADERS:
-        raise ValueError("too many distinct header lines")
-    if not texts:
-        names = []
-    else:
-        names = header_names(sorted(texts)[0])
-    n = len(names)
-    data = lines.filter(~F.col(line_col).isin(texts) & (strip_ws(line_col) != ""))
-    counted = data.withColumn("_cells", cell_count(F.col(line_col)))
-    rejected = counted.filter(F.col("_cells") != n).select(file_col, line_no_col, line_col,
-                                                           F.col("_cells").alias("cells"))
-    schema = ", ".join(f"`c{i}` string" for i in range(n))
-    parsed = (counted.filter(F.col("_cells") == n)
-              .select(F.col(file_col).alias("source_file"), F.col(line_no_col).alias("source_line"),
-                      F.from_csv(F.col(line_col), schema, {"escape": '"'}).alias("_r")))
-    start = 1 if drop_index else 0
-    keep = [(f"c{i}", names[i] or "row_number") for i in range(start, n)]
+    headers = lines.groupBy(file_col).agg(F.min_by(line_col, line_no_col).alias("_header"))
+    texts = sorted(r[0] for r in headers.select("_header").distinct().collect() if r[0] is not None)
+    layouts = [[name or "row_number" for name in header_names(t)] for t in texts]
+    names = list(dict.fromkeys(name for layout in layouts for name in layout))
+    if drop_index:
+        names = [n for n in names if n != "row_number"]
+    width = max(map(len, layouts), default=0)
+    places = [(t, len(own), [own.index(n) if n in own else None for n in names]) for t, own in zip(texts, layouts)]
+    known = F.broadcast(lines.sparkSession.createDataFrame(places, "_header string, _width int, _place array<int>"))
+    data = (lines.filter(strip_ws(line_col) != "")
+            .join(known.select(F.col("_header").alias(line_col)), line_col, "left_anti")
+            .join(broadcast_if_small(headers), file_col).join(known, "_header")
+            .withColumn("_cells", cell_count(F.col(line_col))))
+    rejected = data.filter(F.col("_cells") != F.col("_width")).select(file_col, line_no_col, line_col,
+                                                                      F.col("_cells").alias("cells"))
+    if not names:
+        return ParsedLines(data.select(F.col(file_col).alias("source_file"), F.col(line_no_col).alias("source_line")),
+                           rejected, names)
+    schema = ", ".join(f"`c{i}` string" for i in range(width))
+    parsed = (data.filter(F.col("_cells") == F.col("_width"))
+              .select(F.col(file_col).alias("source_file"), F.col(line_no_col).alias("source_line"), "_place",
+                      F.from_csv(F.col(line_col), schema, {"escape": '"', "maxCharsPerColumn": "-1"}).alias("_r"))
+              .withColumn("_r", F.array(*[F.col(f"_r.c{i}") for i in range(width)])))
     rows = parsed.select("source_file", "source_line",
-                         *[clean_text(F.col(f"_r.{c}")).alias(name) for c, name in keep])
-    return ParsedLines(rows, rejected, [name for _, name in keep])
+                         *[clean_text(F.get("_r", F.get("_place", F.lit(i)))).alias(n) for i, n in enumerate(names)])
+    return ParsedLines(rows, rejected, names)

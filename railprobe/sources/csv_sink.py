@@ -51,8 +51,10 @@ def write_numbered_csv(df: DataFrame, path: str, order_by: str) -> None:
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files written by `write_numbered_csv`; `schema` is that of the
-    exported table, the leading column becomes `row_number`."""
+    exported table, the leading column becomes `row_number`. Cells may hold
+    line breaks, so a file is read by one task, as it was written."""
     full = StructType([StructField("row_number", LongType()), *schema.fields])
     return (spark.read.schema(full).option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", NO_NULL_TEXT).option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))
+            .option("nullValue", NO_NULL_TEXT).option("encoding", "UTF-8").option("mode", "FAILFAST")
+            .option("multiLine", True).csv(path))

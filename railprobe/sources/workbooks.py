@@ -86,13 +86,13 @@ def read_sheet(content: bytes, sheet: str = "Sheet1") -> list[tuple[int, dict[in
         ws = ElementTree.fromstring(z.read(part))
     except (KeyError, StopIteration, ElementTree.ParseError, zipfile.BadZipFile, OSError) as e:
         raise WorkbookError(f"unreadable sheet: {e}") from e
-    rows = []
+    rows, number = [], 0
     for r in ws.iter(f"{MAIN_NS}row"):
-        cells = {}
+        cells, column = {}, -1
         for c in r.iter(f"{MAIN_NS}c"):
             m = CELL_REF.match(c.get("r", ""))
-            if not m:
-                continue
+            # References are optional: a cell without one follows the cell before it.
+            column = _column_index(m.group(1)) if m else column + 1
             kind = c.get("t")
             if kind == "inlineStr":
                 value = _text(c)
@@ -103,8 +103,9 @@ def read_sheet(content: bytes, sheet: str = "Sheet1") -> list[tuple[int, dict[in
                 value = v.text or ""
                 if kind == "s":
                     value = shared[int(value)]
-            cells[_column_index(m.group(1))] = value
-        rows.append((int(r.get("r")), cells))
+            cells[column] = value
+        number = int(r.get("r", number + 1))
+        rows.append((number, cells))
     return rows
 
 

@@ -21,12 +21,15 @@ from railprobe.functions.text import clean_text
 
 def running_label_counts(spark: SparkSession, source_dir: str, schema: StructType, label: str,
                          output: str, checkpoint: str, pattern: str | None = None,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything available, then return the counts table.
 
-    The label is stripped with empty as null (a null label is its own row).
+    All files that are there form one micro-batch unless `files_per_trigger`
+    limits it. The label is stripped with empty as null (a null label is its own row).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     counts = (reader.parquet(source_dir).select(clean_text(label).alias(label))

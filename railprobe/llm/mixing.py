@@ -67,9 +67,9 @@ def mixing_weights(sized: DataFrame, max_repetitions: float = 2.0, entropy: floa
     """
     totals = sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0")
     totals = materialize(totals, "source-tokens")
-    most = totals.agg(F.max("tokens")).first()[0] or 1
-    totals = totals.withColumn("most", F.lit(most))
-    exponent = fit_exponent(totals, max_repetitions, entropy)
+    most = totals.agg(F.max("tokens")).first()[0]
+    totals = totals.withColumn("most", F.lit(most).cast("long"))
+    exponent = fit_exponent(totals, max_repetitions, entropy) if most else 1.0
     raised = totals.withColumn("raised", F.exp(exponent * F.log(F.col("tokens") / F.col("most"))))
     every = raised.agg(F.sum("raised")).first()[0] or 1.0
     return raised.select("source", "tokens", (F.col("raised") / every).alias("weight"),

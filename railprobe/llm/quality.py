@@ -101,6 +101,8 @@ def quality(docs: DataFrame, model: dict, wanted: float) -> Column:
     `tail_probability` is that of a grade of at least `wanted`. A null text is
     empty. Both are null if no rated text was given.
     """
+    if not len(model["levels"]):
+        return F.lit(None).cast("struct<expected_grade: double, tail_probability: double>")
     frozen = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("expected_grade double, tail_probability double")
@@ -112,8 +114,6 @@ def quality(docs: DataFrame, model: dict, wanted: float) -> Column:
             reach = np.hstack([np.ones((len(part), 1)), _reach(margins, m["thresholds"])])
             first = int(np.searchsorted(levels, wanted))
             tail = reach[:, first] if first < len(levels) else np.zeros(len(part))
-            expected = reach @ np.diff(levels, prepend=0.0) if len(levels) else np.full(len(part), np.nan)
-            out = pd.DataFrame({"expected_grade": expected, "tail_probability": tail})
-            yield out if len(levels) else out.astype(object).where(False, None)
+            yield pd.DataFrame({"expected_grade": reach @ np.diff(levels, prepend=0.0), "tail_probability": tail})
 
     return grade("text")

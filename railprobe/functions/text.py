@@ -68,6 +68,13 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
+def parse_date(c: str | Column) -> Column:
+    """The date in text such as 2011-04-05, 4/5/2011 or 04/05/11 (month first, years 20yy), else null."""
+    s = F.regexp_replace(strip_ws(c), r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2")
+    s = F.regexp_replace(s, r"^(\d{1,2})/(\d{1,2})/(\d{2})$", "20$3-$1-$2")
+    return F.when(s.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), s.try_cast("date"))
+
+
 def format_number(c: str | Column) -> Column:
     """Shortest text that reads back to the same double; whole numbers
     are written without a fraction (17.0 becomes 17)."""

@@ -15,6 +15,7 @@ from railprobe.functions.hashing import is_test_row
 from railprobe.functions.text import clean_text, null_nan, strip_ws
 from railprobe.operators.cleaning import clean_table, drop_incomplete, filter_outliers
 from railprobe.session import broadcast_if_small
+from railprobe.sources.csv_sink import number_rows
 
 
 def category_dictionary(df: DataFrame, cols: list[str], order: str = "value",
@@ -112,6 +113,18 @@ def split_train_test(df: DataFrame, id_col: str, seed: int = 42, test_percent: i
     return df.select(F.col(id_col), is_test_row(id_col, seed, test_percent).alias("is_test"))
 
 
+def split_exact_size(df: DataFrame, id_col: str, seed: int = 42, test_percent: int = 30) -> DataFrame:
+    """Held-out flag for exactly `test_percent` of the rows, rounded up: those with the smallest id hashes.
+
+    Rows are numbered in the order of their hash by ranges, so no task sorts
+    the whole table; copies of one id may be split at the cut.
+    """
+    draws = df.select(id_col, F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string"))).alias("_draw"))
+    numbered = number_rows(draws, "_draw", "_place")
+    test_rows = -(-test_percent * numbered.count() // 100)
+    return numbered.select(id_col, (F.col("_place") < test_rows).alias("is_test"))
+
+
 def prepare_classification(df: DataFrame, id_col: str, label: str, numeric: list[str],
                            coded: list[str], required: list[str]) -> DataFrame:
     """The shared preparation before every rail experiment.

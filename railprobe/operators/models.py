@@ -24,7 +24,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +57,12 @@ class FittedClassifier:
         lookup = F.array(*[F.lit(v) for v in self.labels])
         return scored.select(*cols, F.element_at(lookup, F.col(PREDICTION).cast("int") + 1).alias(out))
 
-    def predict_with_probability(self, df: DataFrame, positive: str, out: str = "score") -> DataFrame:
-        """Add `out`, the predicted probability of the `positive` label (0 when unseen)."""
+    def predict_with_probability(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Add `out`, the predicted label text, and `probability`, the model's probability for it."""
         scored = self.model.transform(df)
-        if positive not in self.labels:
-            return scored.select(*df.columns, F.lit(0.0).alias(out))
-        i = self.labels.index(positive)
-        return scored.select(*df.columns, vector_to_array("probability")[i].alias(out))
+        lookup = F.array(*[F.lit(v) for v in self.labels])
+        return scored.select(*df.columns, F.element_at(lookup, F.col(PREDICTION).cast("int") + 1).alias(out),
+                             F.array_max(vector_to_array("probability")).alias("probability"))
 
 
 EstimatorFactory = Callable[[int, int], object]
@@ -127,12 +126,23 @@ def linear_svm_one_vs_rest(train: DataFrame, test: DataFrame, features: list[str
     return scored.select(*keep, best.alias("prediction"))
 
 
+def fit_label_indexer(train: DataFrame, label: str) -> tuple[StringIndexerModel, list[str]]:
+    """The indexer of the labels of the train rows, in ascending order, and the labels.
+
+    Classifiers need two classes; a single label gets a second one that no row has.
+    """
+    indexer = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
+    labels = list(indexer.labels)
+    if len(labels) == 1:
+        indexer = StringIndexerModel.from_labels([*labels, f"not {labels[0]}"], inputCol=label, outputCol=LABEL_INDEX)
+    return indexer, labels
+
+
 def fit_classifier(train: DataFrame, features: list[str], label: str, estimator: EstimatorFactory,
                    standardize: bool = False) -> FittedClassifier:
     """Fit assembler (+ scaler) + estimator on `train`; labels are indexed
     from the train rows in ascending order."""
-    indexer = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
-    labels = list(indexer.labels)
+    indexer, labels = fit_label_indexer(train, label)
     stages = [VectorAssembler(inputCols=features, outputCol="_raw" if standardize else FEATURES)]
     if standardize:
         stages.append(StandardScaler(inputCol="_raw", outputCol=FEATURES, withMean=True, withStd=True))
@@ -146,16 +156,19 @@ def fit_categorical_tree(train: DataFrame, features: list[str], label: str, max_
     """Gini tree with every feature nominal: each feature is indexed so the
     assembled vector carries nominal metadata, and maxBins covers the
     largest arity."""
-    arities = train.agg(*[F.count_distinct(f).alias(f) for f in features]).first()
-    max_bins = max(32, max(arities[f] for f in features) + 1)
-    indexer = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, stringOrderType="alphabetAsc").fit(train)
+    arities = train.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_distinct(f).alias(f) for f in features]).first()
+    largest = max(arities[f] for f in features) + 1
+    max_bins = max(32, largest)
+    if arities["_rows"] < largest:  # Spark wants as many rows as categories; rows given twice make the same tree
+        train = train.union(train)
+    indexer, labels = fit_label_indexer(train, label)
     feat_idx = [StringIndexer(inputCol=f, outputCol=f"_i_{f}", stringOrderType="alphabetAsc", handleInvalid="keep")
                 for f in features]
     stages = [*feat_idx, VectorAssembler(inputCols=[f"_i_{f}" for f in features], outputCol=FEATURES),
               DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=42,
                                      featuresCol=FEATURES, labelCol=LABEL_INDEX, predictionCol=PREDICTION)]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
-    return FittedClassifier(model, list(indexer.labels), features)
+    return FittedClassifier(model, labels, features)
 
 
 def train_and_score(rows: DataFrame, features: list[str], label: str, estimator: EstimatorFactory,
@@ -187,38 +200,43 @@ class GroupResult:
     records: int
     train_rows: int
     test_rows: int
+    classes: int
     score: float | None
 
 
 def fit_per_group(rows: DataFrame, group_cols: list[str], features: list[str], label: str,
-                  estimator: EstimatorFactory, groups: list[tuple] | None = None, standardize: bool = False,
-                  test_flag: str = "is_test", threads: int = FIT_THREADS) -> list[GroupResult]:
+                  estimator: EstimatorFactory | None = None, groups: list[tuple] | None = None,
+                  test_flag: str = "is_test", threads: int = FIT_THREADS,
+                  fit: Callable[[DataFrame], FittedClassifier] | None = None) -> list[GroupResult]:
     """One classifier per group, fit on its train rows and scored on its test rows.
 
     The rows are written once partitioned by the group columns, so each fit
     prunes to its own partition. They are dealt by group and a salt first, so
     a group is a few files, however many tasks read the input. Group sizes come from one aggregate; a
-    group whose train or test side is empty gets a null score.
+    group whose train or test side is empty gets a null score. `fit`, when given, fits a group's train
+    rows in place of `estimator`.
     """
     salt = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_GROUP))
     table = materialize(rows.repartition(*group_cols, salt), "groups", partition_by=group_cols)
-    sizes = {tuple(r[c] for c in group_cols): (r["n"], r["n_train"], r["n_test"]) for r in
+    sizes = {tuple(r[c] for c in group_cols): (r["n"], r["n_train"], r["n_test"], r["classes"]) for r in
              table.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
                                             F.count_if(~F.col(test_flag)).alias("n_train"),
-                                            F.count_if(F.col(test_flag)).alias("n_test")).collect()}
+                                            F.count_if(F.col(test_flag)).alias("n_test"),
+                                            F.count_distinct(label).alias("classes")).collect()}
     keys = sorted(sizes, key=lambda k: tuple("" if v is None else str(v) for v in k)) if groups is None else groups
 
     def run(key: tuple) -> GroupResult:
-        n, n_train, n_test = sizes.get(key, (0, 0, 0))
+        n, n_train, n_test, classes = sizes.get(key, (0, 0, 0, 0))
         if n_train == 0 or n_test == 0:
-            return GroupResult(key, n, n_train, n_test, None)
+            return GroupResult(key, n, n_train, n_test, classes, None)
         cond = F.lit(True)
         for c, v in zip(group_cols, key):
-            cond = cond & (F.col(c) == F.lit(v))
+            cond = cond & F.col(c).eqNullSafe(F.lit(v))
         part = table.filter(cond)
-        fitted = fit_classifier(part.filter(~F.col(test_flag)), features, label, estimator, standardize)
+        train = part.filter(~F.col(test_flag))
+        fitted = fit(train) if fit else fit_classifier(train, features, label, estimator)
         _, acc = held_out_accuracy(fitted.predict(part.filter(F.col(test_flag)), keep=[label]), label)
-        return GroupResult(key, n, n_train, n_test, acc)
+        return GroupResult(key, n, n_train, n_test, classes, acc)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         return list(pool.map(run, keys))

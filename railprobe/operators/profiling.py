@@ -92,6 +92,34 @@ def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
                     .alias("missing_fraction")))
 
 
+def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct count and missing fraction of every column, those of an empty table too.
+
+    All white space at the ends of text is ignored. The fraction is rounded
+    to two places in whole numbers, halves up; it is null for an empty table.
+    """
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    real = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    # Adding 0.0 makes -0.0 equal to 0.0 as text.
+    plain = df.select(*[(F.btrim(F.col(c), F.lit(" \t\n\v\f\r")) if c in text else F.col(c) + F.lit(0.0) if c in real
+                         else F.col(c)).alias(c) for c in cols])
+    counted = _value_counts(plain, cols).groupBy("column").agg(
+        F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_missing"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(counted, "column", "left").select(
+        "column", F.coalesce("distinct", F.lit(0)).alias("distinct"),
+        (F.expr("(200 * _missing + _rows) div (2 * _rows)") / F.lit(100.0)).alias("missing_fraction"))
+
+
+def frequent_value_profile(df: DataFrame, keys: list[str], value: str, date: str) -> DataFrame:
+    """Per group of `keys`: rows, latest `date`, most frequent `value` (ties to the smaller) and its rows."""
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"), F.max(date).alias("_last"))
+    top = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v"))))
+    return counts.groupBy(*keys).agg(F.sum("_n").alias("rows"), F.max("_last").alias("latest"), top.alias("_top")).select(
+        *keys, "rows", "latest", F.col("_top.v").alias("top_value"), F.coalesce(-F.col("_top.n"), F.lit(0)).alias("top_rows"))
+
+
 def _sketch_key(df: DataFrame, name: str) -> Column:
     """The cleaned value in a form the HLL sketch accepts (text or integer).
 

@@ -84,6 +84,35 @@ def region_chi2_distance(df: DataFrame, region: list[str], label: str, normalize
     return region_pairs(numbered, region)
 
 
+def distances_within(dists: DataFrame, group: str, member: str) -> DataFrame:
+    """(group, member_a, member_b, distance) for every ordered pair of members of a group, each with itself too.
+
+    `dists` has one row per member. A pair is measured once and written in both orders.
+    """
+    a = dists.select(group, F.col(member).alias("_a"), F.col("dist").alias("_dist_a"))
+    b = dists.select(group, F.col(member).alias("_b"), F.col("dist").alias("_dist_b"))
+    pairs = a.join(b, group).filter("_a <= _b").select(group, "_a", "_b", chi2_distance("_dist_a", "_dist_b").alias("d"))
+    entry = lambda x, y: F.struct(F.col(x).alias(f"{member}_a"), F.col(y).alias(f"{member}_b"), F.col("d").alias("distance"))
+    return pairs.select(group, F.inline(F.when(F.col("_a") == F.col("_b"), F.array(entry("_a", "_b")))
+                                        .otherwise(F.array(entry("_a", "_b"), entry("_b", "_a")))))
+
+
+def group_members(groups: DataFrame, pairs: DataFrame, region: list[str]) -> DataFrame:
+    """Each merged group with its members in key order and the largest distance between any two (0 for one).
+
+    `groups` is the result of `merge_similar_regions`, `pairs` that of `region_pairs`.
+    """
+    comps = broadcast_if_small(groups.select("rid", "comp"))
+    inside = (pairs.join(comps.select(F.col("rid").alias("rid_a"), "comp"), "rid_a")
+              .join(comps.select(F.col("rid").alias("rid_b"), F.col("comp").alias("_comp_b")), "rid_b")
+              .filter("comp = _comp_b").groupBy("comp").agg(F.max("distance").alias("max_distance")))
+    names = [f"group_{k}" for k in region]
+    members = groups.groupBy("comp", *names).agg(
+        F.count(F.lit(1)).alias("regions"), F.array_sort(F.collect_list(F.struct(*region))).alias("members"))
+    return members.join(inside, "comp", "left").select(
+        *names, "regions", "members", F.coalesce("max_distance", F.lit(0.0)).alias("max_distance"))
+
+
 def merge_similar_regions(numbered: DataFrame, pairs: DataFrame, region: list[str],
                           threshold: float) -> DataFrame:
     """Each region with the name of its group: regions are merged when a

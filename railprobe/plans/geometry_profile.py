@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from railprobe.operators import cleaning, features, geo, profiling, regions
 from railprobe.plans.spec import GEOMETRY_SPEC
-from railprobe.session import scratch_path
+from railprobe.session import materialize, scratch_path
 from railprobe.sources.tables import GEOMETRY, read_table, text_columns
 
 G = GEOMETRY_SPEC
@@ -46,8 +46,12 @@ def numeric_subrecord(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_complete_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wholly numeric columns of complete rows as vectors; their names are written as a table."""
     df = geometry(spark, data_dir)
-    return cleaning.numeric_complete_matrix(df, _cells(df), G.id_col)
+    numeric = cleaning.numeric_columns(df, _cells(df))
+    # The matrix has no names of its own; they are written beside it.
+    materialize(spark.createDataFrame(list(enumerate(numeric)), "position int, column string"), "numeric-columns")
+    return cleaning.numeric_complete_matrix(df, _cells(df), G.id_col, numeric)
 
 
 def row_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railprobe.functions.text import clean_text
 from railprobe.operators import features
@@ -35,6 +36,13 @@ def workbook_ingest_once(spark: SparkSession, data_dir: str, target: str | None
                                            WORKBOOK_NUMERIC, pattern=f"{WORKBOOKS}.parquet")
 
 
+def load_rail_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of converted rail defect CSV files as one typed table, dates as dates."""
+    kinds = {name: "double" for name in WORKBOOK_NUMERIC} | {"date_found": "date"}
+    schema = ", ".join(f"{name} {kinds.get(name, 'string')}" for name in WORKBOOK_COLUMNS)
+    return csv_sink.read_typed_csv(spark, path, StructType.fromDDL(schema))
+
+
 def rail_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the rail table as CSV numbered in defect_id order and read it back."""
     df = read_table(spark, data_dir, RAIL)

@@ -18,7 +18,7 @@ from railprobe.functions.text import clean_text
 from railprobe.operators import cleaning, evaluation, kmeans, knn, models, regions
 from railprobe.operators.features import prepare_model_rows
 from railprobe.plans.spec import RAIL_SPEC, RAIL_VECTOR, SPLIT_SEED, TEST_PERCENT
-from railprobe.session import broadcast_if_small, scratch_path
+from railprobe.session import broadcast_if_small, materialize, materialize_all, scratch_path
 from railprobe.sources.tables import DEFECT_CLASSES, RAIL, read_table
 
 S = RAIL_SPEC
@@ -140,11 +140,8 @@ def _one_vs_rest(spark: SparkSession, data_dir: str):
     return rows, classes, fitted
 
 
-def one_vs_rest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One binary tree per defect type, scored on the test rows: (defect_type, score)."""
-    rows, classes, fitted = _one_vs_rest(spark, data_dir)
-    test = _test(rows)
-    listed = models.shortlist(test, fitted, FOUR, keep=[S.label])
+def _type_accuracy(listed: DataFrame, classes: list[str]) -> DataFrame:
+    """(defect_type, score): the share of rows that each type's yes-or-no tree gets right."""
     # A class is predicted for a row exactly when it is in the row's shortlist.
     aggs = [F.avg((F.array_contains("shortlist", F.lit(c)) == (F.col(S.label) == F.lit(c))).cast("double"))
             .alias(f"_s{i}") for i, c in enumerate(classes)]
@@ -154,16 +151,33 @@ def one_vs_rest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.inline(entries))
 
 
-def defect_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test row's shortlist of types whose binary tree says yes, and whether it holds the true type."""
+def one_vs_rest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One binary tree per defect type, scored on the test rows: (defect_type, score)."""
+    rows, classes, fitted = _one_vs_rest(spark, data_dir)
+    return _type_accuracy(models.shortlist(_test(rows), fitted, FOUR, keep=[S.label]), classes)
+
+
+def shortlist_run(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Shortlists of the test rows, each type's held-out accuracy and the hit rate, written from one fit."""
     rows, classes, fitted = _one_vs_rest(spark, data_dir)
     listed = models.shortlist(_test(rows), fitted, FOUR, keep=[S.id_col, S.label])
-    return listed.select(S.id_col, S.label, "shortlist",
-                         F.coalesce(F.array_contains("shortlist", F.col(S.label)), F.lit(False)).alias("hit"))
+    listed = materialize(listed.select(
+        S.id_col, S.label, "shortlist",
+        F.coalesce(F.array_contains("shortlist", F.col(S.label)), F.lit(False)).alias("hit")), "shortlist-rows")
+    rows.unpersist()
+    return {"rows": listed} | materialize_all({
+        "type_accuracy": _type_accuracy(listed, classes),
+        "hit_rate": evaluation.shortlist_hit_rate(listed, S.label, "shortlist")}, "shortlist")
+
+
+def defect_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's shortlist of types whose binary tree says yes, and whether it holds the true type."""
+    return shortlist_run(spark, data_dir)["rows"]
 
 
 def shortlist_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.shortlist_hit_rate(defect_shortlist(spark, data_dir), S.label, "shortlist")
+    """Test rows, those whose type is in their shortlist, and their share."""
+    return shortlist_run(spark, data_dir)["hit_rate"]
 
 
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -183,8 +197,9 @@ def score_histogram(spark: SparkSession, data_dir: str, positive: str = "TDD") -
     return evaluation.score_histogram(scored.select(p.alias("score")), "score", 10)
 
 
-def _grouped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_rows(spark, data_dir, THREE)
+def grouped_rows(spark: SparkSession, data_dir: str, features: list[str] = THREE) -> DataFrame:
+    """Prepared rows whose defect type has a super-class, with it as `defect_group`."""
+    rows = model_rows(spark, data_dir, features)
     classes = read_table(spark, data_dir, DEFECT_CLASSES).select(
         F.col("defect_type").alias("_code"), "defect_group").dropna(subset=["defect_group"])
     return (rows.join(broadcast_if_small(classes), rows[S.label] == F.col("_code"), "inner")
@@ -193,28 +208,27 @@ def _grouped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree for the super-class T, B or W on size, mgt, age: (defect_id, defect_group, predicted_group)."""
-    rows = _grouped_rows(spark, data_dir)
+    rows = grouped_rows(spark, data_dir)
     fitted = models.fit_classifier(_train(rows), THREE, "defect_group", models.decision_tree(DEFAULT_DEPTH))
     return fitted.predict(_test(rows), out="predicted_group", keep=[S.id_col, "defect_group"])
 
 
 def tree_per_label_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inside each super-class, a fine-type tree: (defect_group, records, score)."""
-    rows = _grouped_rows(spark, data_dir)
+    rows = grouped_rows(spark, data_dir)
     res = models.fit_per_group(rows, ["defect_group"], THREE, S.label, models.decision_tree(DEFAULT_DEPTH))
     return spark.createDataFrame([(r.key[0], r.records, r.score) for r in res],
                                  "defect_group string, records bigint, score double")
 
 
-def hierarchical_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group tree, then the fine tree of the predicted group, for test rows."""
-    rows = _grouped_rows(spark, data_dir)
+def hierarchical_predictions(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Group tree, then the fine tree of the predicted group, for the test rows of `grouped_rows`."""
     train, test = _train(rows), _test(rows)
-    group_model = models.fit_classifier(train, THREE, "defect_group", models.decision_tree(DEFAULT_DEPTH))
+    group_model = models.fit_classifier(train, features, "defect_group", models.decision_tree(DEFAULT_DEPTH))
     groups = group_model.labels
-    fine = {g: models.fit_classifier(train.filter(F.col("defect_group") == g), THREE, S.label,
+    fine = {g: models.fit_classifier(train.filter(F.col("defect_group") == g), features, S.label,
                                      models.decision_tree(DEFAULT_DEPTH)) for g in groups}
-    keep = [S.id_col, S.label, "defect_group", *THREE]
+    keep = [S.id_col, S.label, "defect_group", *features]
     scored = group_model.predict(test, out="predicted_group", keep=keep)
     pick = F.lit(None).cast("string")
     for i, g in enumerate(groups):
@@ -225,21 +239,31 @@ def hierarchical_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("correct", F.coalesce(F.col("predicted_type") == F.col(S.label), F.lit(False)))
 
 
-def hierarchical_defect_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchical_predictions(spark, data_dir)
-
-
-def hierarchical_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The hierarchy's accuracy, its confusion matrix of groups and the first 20 test rows."""
-    pred = hierarchical_predictions(spark, data_dir).cache()
+def hierarchical_run(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The hierarchy's predictions, accuracy, confusion matrix of groups and first 20 test rows, all written."""
+    rows = grouped_rows(spark, data_dir)
+    pred = materialize(hierarchical_predictions(rows, THREE), "hierarchy-predictions")
+    rows.unpersist()
     groups = sorted(r[0] for r in pred.select("defect_group").distinct().collect())
     first = pred.orderBy(S.id_col).limit(20)
-    return {
-        "predictions": pred,
+    return {"predictions": pred} | materialize_all({
         "accuracy": evaluation.accuracy_and_error(pred, S.label, "predicted_type"),
         "group_confusion": evaluation.confusion_matrix(pred, "defect_group", "predicted_group", groups),
         "preview": first.select(F.row_number().over(Window.orderBy(S.id_col)).cast("int").alias("n"), "*"),
-    }
+    }, "hierarchy")
+
+
+def hierarchical_defect_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's predicted super-class and its predicted type within it."""
+    return hierarchical_run(spark, data_dir)["predictions"]
+
+
+def hierarchy_group_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows by true and predicted super-class, for every pair of super-classes."""
+    groups = [r[0] for r in read_table(spark, data_dir, DEFECT_CLASSES).select("defect_group").dropna()
+              .distinct().orderBy("defect_group").collect()]
+    matrix = evaluation.confusion_matrix(label_group_classifier(spark, data_dir), "defect_group", "predicted_group", groups)
+    return matrix.select(F.col("actual").alias("defect_group"), F.col("predicted").alias("predicted_group"), "n")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -296,18 +320,18 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 2
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20,
                     runs: int = 10) -> dict[str, DataFrame]:
     """Best-of-ten clustering of the wholly numeric columns: per-row nearest
-    centre, the kept centres, every run's cost, and the kept run's sums."""
+    centre, the kept centres, every run's cost, and the kept run's sums, all written."""
     vectors = kmeans.complete_vectors(read_table(spark, data_dir, RAIL), NUMERIC_COLUMNS, keep=[S.id_col]).cache()
     all_runs = kmeans.kmeans_runs(vectors, NUMERIC_COLUMNS, k, max_iter, runs)
     best = kmeans.best_run(all_runs)
-    errors = kmeans.point_error(vectors, best.centres, NUMERIC_COLUMNS, S.id_col)
-    return {
-        "assignments": errors,
+    errors = materialize(kmeans.point_error(vectors, best.centres, NUMERIC_COLUMNS, S.id_col), "kmeans-assignments")
+    vectors.unpersist()
+    return {"assignments": errors} | materialize_all({
         "centres": kmeans.centres_frame(spark, best),
         "runs": spark.createDataFrame([(r.seed, r.cost, r.iterations) for r in all_runs],
                                       "seed int, cost double, iterations int"),
         "cost": kmeans.kmeans_cost(errors),
-    }
+    }, "kmeans")
 
 
 def kmeans_numeric_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,28 +351,40 @@ def region_chi2_distance(spark: SparkSession, data_dir: str, normalize: bool = T
 
 def merge_similar_regions(spark: SparkSession, data_dir: str, threshold: float = REGION_THRESHOLD) -> DataFrame:
     """Each region with its group: chains of pairs within the threshold are merged."""
+    groups, _ = merged_regions(_regions_input(spark, data_dir), threshold)
+    return groups.select(*S.region, *[f"group_{k}" for k in S.region])
+
+
+def merged_regions(rows: DataFrame, threshold: float = REGION_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The group of every region and the distance of every pair of regions, both written."""
+    region = list(S.region)
+    numbered = materialize(regions.number_regions(
+        regions.region_distributions(rows, region, S.label, True), region), "regions")
+    pairs = materialize(regions.region_pairs(numbered, region), "region-distances")
+    return materialize(regions.merge_similar_regions(numbered, pairs, region, threshold), "region-groups"), pairs
+
+
+def region_group_members(spark: SparkSession, data_dir: str, threshold: float = REGION_THRESHOLD) -> DataFrame:
+    """Each group of merged regions with its members and the largest distance between any two."""
+    rows = _regions_input(spark, data_dir).dropna(subset=list(S.region))
+    return regions.group_members(*merged_regions(rows, threshold), list(S.region))
+
+
+def division_similarity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the defect-type shares of all subdivisions of each division, in both orders."""
     region = list(S.region)
-    numbered = regions.number_regions(
-        regions.region_distributions(_regions_input(spark, data_dir), region, S.label, True), region).cache()
-    pairs = regions.region_pairs(numbered, region)
-    groups = regions.merge_similar_regions(numbered, pairs, region, threshold)
-    return groups.select(*region, *[f"group_{k}" for k in region])
+    rows = _regions_input(spark, data_dir).dropna(subset=region)
+    shares = materialize(regions.region_distributions(rows, region, S.label, True), "regions")
+    return regions.distances_within(shares, *region)
 
 
-def region_similarity_groups(spark: SparkSession, data_dir: str, threshold: float = REGION_THRESHOLD,
-                             steps: dict | None = None) -> DataFrame:
+def region_similarity_groups(spark: SparkSession, data_dir: str, threshold: float = REGION_THRESHOLD) -> DataFrame:
     """Merge regions with close defect-type shares (of prepared rows), then
     one tree per merged group: (group_division, group_sub_division, regions,
-    records, score). `steps`, when given, receives the pairwise distances
-    and the region-to-group table."""
+    records, score). The distances and each region's group are written too."""
     region = list(S.region)
     rows = model_rows(spark, data_dir, FOUR, extra=region)
-    numbered = regions.number_regions(regions.region_distributions(rows, region, S.label, True), region).cache()
-    pairs = regions.region_pairs(numbered, region)
-    groups = regions.merge_similar_regions(numbered, pairs, region, threshold).cache()
-    if steps is not None:
-        steps["distances"] = pairs
-        steps["groups"] = groups
+    groups, _ = merged_regions(rows, threshold)
     mapping = broadcast_if_small(groups.select(*region, "group_division", "group_sub_division"))
     tagged = rows.join(mapping, region, "inner")
     members = {(r["group_division"], r["group_sub_division"]): r["n"] for r in

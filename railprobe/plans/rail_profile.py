@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railprobe.functions.text import clean_text, strip_ws
+from railprobe.functions.text import clean_text, parse_date, strip_ws
 from railprobe.operators import cleaning, features, profiling
 from railprobe.plans.spec import RAIL_SPEC, RAIL_VECTOR, SPLIT_SEED, TEST_PERCENT
 from railprobe.sources.tables import DEFECT_CLASSES, RAIL, read_table
@@ -179,3 +179,29 @@ def prepare_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.prepare_classification(
         rail(spark, data_dir), S.id_col, S.label, numeric, list(S.categorical),
         required=[S.label, *numeric, "track_type", "curve_tang"])
+
+
+def rail_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct count and missing share of every rail defect column."""
+    df = rail(spark, data_dir)
+    return profiling.column_summary(df, df.columns)
+
+
+def exact_size_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sets with exactly 30 percent of the rows, rounded up, in the test set."""
+    return features.split_exact_size(rail(spark, data_dir), S.id_col, SPLIT_SEED, TEST_PERCENT)
+
+
+def section_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects of every mile of railroad, with the latest find and the most common type.
+
+    Rows with one id are copies of one record; should they differ, the smallest counts.
+    """
+    cols = [*S.region, "milepost", S.label, "date_found"]
+    clean = cleaning.clean_table(rail(spark, data_dir).select(S.id_col, *cols))
+    records = clean.groupBy(S.id_col).agg(F.min(F.struct(*cols)).alias("r")).select("r.*")
+    found = records.select(*S.region, F.floor("milepost").cast("bigint").alias("mile"), S.label,
+                           parse_date("date_found").alias("found"))
+    out = profiling.frequent_value_profile(found, [*S.region, "mile"], S.label, "found")
+    return out.select(*S.region, "mile", F.col("rows").alias("defects"), F.col("latest").alias("last_found"),
+                      F.col("top_value").alias("top_type"), F.col("top_rows").alias("top_count"))

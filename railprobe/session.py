@@ -81,6 +81,11 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def materialize_all(reports: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
+    """Write every report of a run as a table named `<run>-<report>-...` and read them back."""
+    return {name: materialize(df, f"{run}-{name}".replace("_", "-")) for name, df in reports.items()}
+
+
 def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Write a dimension out once, measure it, and hint a broadcast if it is small.
 

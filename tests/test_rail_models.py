@@ -16,7 +16,7 @@ from tests.conftest import assert_matches_sql, rows_of
 
 
 @pytest.mark.parametrize("name", ["accuracy_and_error", "confusion_matrix", "region_chi2_distance",
-                                  "merge_similar_regions"])
+                                  "merge_similar_regions", "division_similarity_heatmap"])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_job_matches_sql(spark, name, folder, request):
     path = request.getfixturevalue(folder)

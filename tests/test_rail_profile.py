@@ -15,6 +15,7 @@ JOBS = [
     "top_labels_crosstab", "hexbin_counts", "scatter_points", "most_common", "least_common",
     "keep_large_groups", "map_label_group", "encode_first_seen", "minmax_normalize",
     "binarize_label", "split_train_test", "prepare_classification",
+    "rail_column_profile", "exact_size_split", "section_defect_profile",
 ]
 
 

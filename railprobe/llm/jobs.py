@@ -112,5 +112,6 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Write all documents as token ids, read the files back and return each document's digest."""
     path = scratch_path(spark, "token-files")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    token_files.write_token_files(_documents(spark, data_dir), path, tokenizer)
+    # The writer deals the documents out by id, so they need no spreading before it.
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
     return token_files.read_token_files(path, spark)

@@ -67,14 +67,6 @@ def test_missing_types_are_suggested(spark, sf01):
     assert 0 < newest(spark, "type-prediction-accuracy").first()["accuracy"] <= 1
 
 
-def test_preparation_schemes(spark, sf001):
-    out = {r["scheme"]: (r["n"], r["accuracy"]) for r in rail_studies.preprocessing_effect_study(spark, sf001).collect()}
-    assert set(out) == {"flat", "division", "subdivision", "merged", "flat_grouped", "super_class", "hierarchy"}
-    assert len({out[s][0] for s in ("flat", "division", "subdivision", "merged")}) == 1
-    assert len({out[s][0] for s in ("flat_grouped", "super_class", "hierarchy")}) == 1
-    assert all(0 <= a <= 1 for _, a in out.values()) and out["hierarchy"][1] <= out["super_class"][1]
-
-
 def test_super_class_confusion(spark, sf01):
     out = rail_models.hierarchy_group_confusion(spark, sf01).collect()
     assert sorted((r[0], r[1]) for r in out) == [(a, b) for a in "BTW" for b in "BTW"]

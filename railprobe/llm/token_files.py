@@ -16,6 +16,7 @@ repeated task leaves no second copy.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -30,10 +31,13 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 PIECES_KEPT = 600_000
-# A letter or digit before a stop always ends a token, so white space may be put there.
-BEFORE_STOP = re.compile(r"(?<=[^\W_])(?=[.,])")
-# Letters that are composed already and that lower-case one by one.
-LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Letters that are composed already and that lower-case one by one. Others, such
+# as a capital I with a dot, may become a letter and a mark.
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+LATIN_WORD = re.compile(f"[{LATIN}]+")
+# Such a letter or a digit before a stop always ends a token, so white space may be put there.
+BEFORE_STOP = re.compile(f"(?<=[0-9{LATIN}])(?=[.,])")
+STOP_AFTER_SIGN = re.compile(f"(?<![0-9{LATIN} ])[.,]")
 FILE_SCHEMA = ("part int, segment int, doc_ids array<long>, n_tokens array<int>, n_ids long, "
                "blocks array<struct<first_id: long, n_ids: int, planes: array<binary>>>")
 
@@ -60,18 +64,22 @@ class Pieces(dict):
             word = piece.lower()
             if word != piece:
                 return self[word]
-            known = word.encode().decode("latin-1").translate(self.characters)
+            known = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
             ids = [token.id for token in self.model.tokenize(known)]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = np.array(ids, dtype="<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < PIECES_KEPT:
             self[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of a text. The tokenizer drops white space and never joins across it."""
-        return b"".join(map(self.__getitem__, BEFORE_STOP.sub(" ", text).replace("\n", " ").split(" ")))
+        if STOP_AFTER_SIGN.search(text):
+            text = BEFORE_STOP.sub(" ", text)
+        else:  # the same, for most texts, in less time
+            text = text.replace(".", " .").replace(",", " ,")
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def to_planes(ids: np.ndarray, unit: str) -> list[bytes]:
@@ -103,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     them by bytes; texts are encoded piece by piece on that ground.
 
     A null text is empty. Rows with equal doc_id follow each other, ordered by
-    text. `unit` is "byte" or "bit".
+    text; those without one come first. `unit` is "byte" or "bit".
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
@@ -124,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         doc_ids, texts, size, number = [], [], 0, 0
         for rows in parts:
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                doc_ids.append(doc_id)
+                doc_ids.append(None if doc_id is None else int(doc_id))
                 texts.append(pieces.encode(text or "") + end)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_IDS:
@@ -134,6 +142,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield pd.DataFrame([segment(part, number, doc_ids, texts)])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Ids go to and from Python as text: beside a null, pandas would round large ones.
+    ordered = ordered.select(F.col("doc_id").cast("string"), "text")
     # Spark's own compression would find nothing left to gain.
     ordered.mapInPandas(encode, FILE_SCHEMA).write.option("compression", "none").parquet(path)
 
@@ -164,7 +174,7 @@ def read_token_files(path: str, spark: SparkSession) -> DataFrame:
                     "n_tokens": np.asarray(row.n_tokens, dtype=np.int64),
                     "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]})
 
-    read = files.select("part", "segment", "doc_ids", "n_tokens", "blocks").mapInPandas(
-        decode, "part int, segment int, doc_id long, offset long, n_tokens long, ids_crc32 long")
+    read = files.select("part", "segment", F.col("doc_ids").cast("array<string>"), "n_tokens", "blocks").mapInPandas(
+        decode, "part int, segment int, doc_id string, offset long, n_tokens long, ids_crc32 long")
     return read.join(first, ["part", "segment"]).select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+        F.col("doc_id").cast("long"), (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")

@@ -40,7 +40,8 @@ def docs(spark):
     draw = np.random.default_rng(1)
     plain = [" ".join(draw.choice(words, 40)) for _ in range(12)]
     odd = [None, "", " \n\t", "...", "x", "Über straße, ÉTÉ 3.5", "long " * 20_000, plain[0], plain[0].upper(),
-           f"Before, {PHRASE.upper()}! after", PHRASE.replace("zeta", "zeta stray")]
+           f"Before, {PHRASE.upper()}! after", PHRASE.replace("zeta", "zeta stray"),
+           "İ. Çelik, \u0958. e\u0301. !. a\tb"]  # normalising takes some of these letters apart
     rows = [(i, t, ["a", "b", None][i % 3], ["s", "t", None][i % 3]) for i, t in enumerate(plain + odd)]
     return table(spark, rows).cache()
 
@@ -126,7 +127,8 @@ def test_mix_meets_an_entropy(spark):
 @pytest.mark.parametrize("unit", ["byte", "bit"])
 def test_token_files_round_trip(spark, docs, none, unit):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    repeated = docs.unionByName(docs.filter("doc_id = 3"))
+    repeated = docs.unionByName(docs.filter("doc_id = 3")).unionByName(
+        table(spark, [(None, "no id", None, None), ((1 << 60) + 1, "a large id", None, None)]))
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(repeated, path, file, unit=unit)
     found = token_files.read_token_files(path, spark).orderBy("doc_id", "start").collect()

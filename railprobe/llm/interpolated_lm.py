@@ -16,6 +16,7 @@ one key in a request, however often the block has it, so no range is hot.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,13 @@ from railprobe.llm.text import LOWER_ASCII
 from railprobe.session import materialize
 
 BLOCK_BYTES = 12 << 20
+HASHED_AT_ONCE = 1 << 20  # bytes; hashing takes some thirty times their memory
 KEYS_PER_RANGE = 2_000_000
 END = np.uint64(0x5D4E9F2C8B7A6135)  # the end of a text, and the predecessor of its first word
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 CONTEXT_BUCKETS = 24
 STEPS_PER_BIT = 4
+NEVER = -99 * STEPS_PER_BIT  # the rounded estimate of what was not seen
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -74,6 +77,14 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.bincount(of, minlength=len(texts)) + 1
 
 
+def hashed_in_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What `hashed_words` gives, in less memory: whole texts, about HASHED_AT_ONCE bytes at a time."""
+    part = np.cumsum([len(t) for t in texts]) // HASHED_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    tokens, sizes = zip(*[hashed_words(texts[i:j]) for i, j in pairwise(cuts)])
+    return np.concatenate(tokens), np.concatenate(sizes)
+
+
 def pack_blocks(docs: DataFrame, training: Column) -> DataFrame:
     """Write the documents as blocks of words: (block, doc_ids, training, sizes, words, tokens)."""
 
@@ -83,7 +94,7 @@ def pack_blocks(docs: DataFrame, training: Column) -> DataFrame:
         size = 0
 
         def block() -> pd.DataFrame:
-            tokens, sizes = hashed_words([t for _, t, _ in held])
+            tokens, sizes = hashed_in_parts([t for _, t, _ in held])
             words, place = np.unique(tokens, return_inverse=True)
             return pd.DataFrame([{
                 "block": (part << 32) + number, "doc_ids": [i for i, _, _ in held], "training": [k for _, _, k in held],
@@ -173,7 +184,7 @@ def _bucket(context: np.ndarray) -> np.ndarray:
 
 def _own(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
     """For each token, how often its document has its key."""
-    _, place, n = np.unique(doc * (key.max() + 1) + key, return_inverse=True, return_counts=True)
+    _, place, n = np.unique(doc * (key.max(initial=0) + 1) + key, return_inverse=True, return_counts=True)
     return n[place]
 
 
@@ -181,24 +192,28 @@ def deleted_estimates(blocks: DataFrame, answers: DataFrame, ranges: int, tokens
     """How many training tokens have which estimates once their own document's counts are deleted.
 
     Estimates are rounded to quarter bits, so the table stays small however
-    many tokens it describes. It covers every eighth block, one at least.
+    many tokens it describes. It covers every training token.
     """
-    first = blocks.agg(F.min("block")).first()[0]
-    chosen = (F.pmod(F.xxhash64("block"), F.lit(8)) == 0) | (F.col("block") == F.lit(first))
+    steps = -NEVER + 1
 
     def estimates(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         b = Block(next(block.itertuples()), ranges)
-        pair, before, word = b.answered(counts)
-        doc = np.repeat(np.arange(len(b.sizes)), b.sizes)
-        left = before - _own(doc, b.before)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            seen_pair = np.log2((pair - _own(doc, b.pair)) / np.maximum(left, 1))
-            seen_word = np.log2((word - _own(doc, b.word)) / np.maximum(tokens - np.repeat(b.sizes, b.sizes), 1))
-        table = pd.DataFrame({"bucket": _bucket(left), "pair": np.maximum(seen_pair, -99) * STEPS_PER_BIT,
-                              "word": np.maximum(seen_word, -99) * STEPS_PER_BIT})[b.training]
-        return table.round().astype(int).value_counts().rename("n").reset_index()
-
-    found = (blocks.filter(chosen).groupBy("block").cogroup(answers.filter(chosen).groupBy("block"))
+        pair, before, word = (n[b.training] for n in b.answered(counts))
+        doc = np.repeat(np.arange(len(b.sizes)), b.sizes)[b.training]
+        size = np.repeat(b.sizes, b.sizes)[b.training]
+        own = _own(doc, b.word[b.training])
+        # Every text ends with END, once, which is also the predecessor of the next one's first word.
+        left = before - np.concatenate([[1], own])[:len(own)]
+        with np.errstate(divide="ignore"):
+            seen = [np.log2((pair - _own(doc, b.pair[b.training])) / np.maximum(left, 1)),
+                    np.log2((word - own) / np.maximum(tokens - size, 1))]
+        below = [-np.maximum(s * STEPS_PER_BIT, NEVER).round().astype(np.int64) for s in seen]
+        n = np.bincount((_bucket(left) * steps + below[0]) * steps + below[1])
+        found = np.flatnonzero(n)
+        return pd.DataFrame({"bucket": found // steps**2, "pair": -(found // steps % steps), "word": -(found % steps),
+                             "n": n[found]})
+
+    found = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
              .applyInPandas(estimates, "bucket int, pair int, word int, n long"))
     return found.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
 
@@ -207,8 +222,7 @@ def fit_weights(table: pd.DataFrame, known_words: int, rounds: int = 50) -> np.n
     """The weights of the pair, word and uniform estimates for each bucket of predecessors."""
     weights = np.full((CONTEXT_BUCKETS, 3), 1 / 3)
     bucket, n = table["bucket"].to_numpy(int), table["n"].to_numpy(float)
-    never = -99 * STEPS_PER_BIT
-    p = np.stack([*(np.where(table[c] <= never, 0, np.exp2(table[c] / STEPS_PER_BIT)) for c in ("pair", "word")),
+    p = np.stack([*(np.where(table[c] <= NEVER, 0, np.exp2(table[c] / STEPS_PER_BIT)) for c in ("pair", "word")),
                   np.full(len(table), 1 / (known_words + 1))], axis=1)
     for _ in range(rounds):
         share = weights[bucket] * p

@@ -160,6 +160,13 @@ def test_language_model_counts_and_probabilities(docs, none):
     assert interpolated_lm.score_texts(none, training).count() == 0
 
 
+def test_language_model_learns_from_every_training_text(docs):
+    training = F.col("doc_id") % 5 != 1
+    one, many = ({r.doc_id: r.score for r in interpolated_lm.score_texts(d, training).collect()}
+                 for d in (docs.coalesce(1), docs.repartition(12, "doc_id")))
+    assert many == pytest.approx(one)
+
+
 def test_language_of_odd_texts(spark, none):
     rows = [(i, "der und die straße über " * 3 if i % 2 else "les étés où ça va ", "de" if i % 2 else "fr", "s")
             for i in range(40)]

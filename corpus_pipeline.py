@@ -4,7 +4,7 @@ Each stage takes (spark, docs, folder of the tables) and returns a DataFrame,
 which is written as a table and read again as the next stage's documents. All
 but the last return the columns of `documents`:
 
-1. language: texts in no recognisable language go
+1. language: texts whose language cannot be told, as they have no letter, go
 2. near duplicates: one document of each group stays
 3. benchmark passages: documents that repeat ten words of a test item go
 4. mix: small sources are repeated up to twice
@@ -27,9 +27,6 @@ from railprobe.llm.text import id_fold
 from railprobe.session import broadcast_if_small, materialize, scratch_path
 from railprobe.sources.tables import read_table
 
-# A language's code that is longer than the text itself has recognised nothing.
-RAW_BITS_PER_BYTE = 8
-
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """`docs` without those whose doc_id is in `ids`; texts move only if `ids` is too long to broadcast."""
@@ -38,11 +35,10 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the learned languages."""
+    """Documents whose language was told, however short or unusual their text is."""
     model = language_id.fit_languages(docs.filter(id_fold(F.col("doc_id"), 4) != 2))
     found = docs.withColumn("_language", language_id.language(docs, model))
-    known = (F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.bits_per_byte") < RAW_BITS_PER_BYTE)
-    return found.filter(known).select(docs.columns)
+    return found.filter(F.col("_language.lang") != language_id.UNKNOWN).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from railprobe.llm import (
     decontamination,
     interpolated_lm,
@@ -181,6 +182,15 @@ def test_language_of_odd_texts(spark, none):
     assert {r[0] for r in odd.select(language_id.language(odd, unknown)["lang"]).collect()} == {"und"}
 
 
+def test_pipeline_keeps_short_and_unusual_texts(spark):
+    rows = [(i, "der und die straße über " * 3 if i % 2 else "les étés où ça va ", "de" if i % 2 else "fr", "s")
+            for i in range(40)]
+    odd = [(100, "A.", None, None), (101, "QUICK FOXES JUMP", None, None), (102, "12 !?", None, None),
+           (103, None, None, None)]
+    kept = corpus_pipeline.recognised_language(spark, table(spark, rows + odd), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(40), 100, 101}
+
+
 def test_toxicity_and_quality_are_learned(spark, none):
     draw = np.random.default_rng(3)
     words = [f"word{i}" for i in range(300)]

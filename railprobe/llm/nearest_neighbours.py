@@ -5,7 +5,8 @@ its leaves. A query walks the tree best bin first: a priority queue gives the
 nearest centre not yet opened, and each leaf that comes up is searched in full.
 How many leaves a query opens is calibrated: for some queries the true
 neighbours are found among all vectors, and the visits are widened until the
-wanted share of them would have been met.
+wanted share of them would have been met. A query goes on past that number
+until its leaves hold enough vectors for a full result.
 
 The largest inner product is the smallest distance once every vector gets one
 more component that brings it to the length of the longest.
@@ -87,18 +88,22 @@ def leaf_of(x: np.ndarray, tree: list[np.ndarray]) -> np.ndarray:
     return node
 
 
-def best_bins(query: np.ndarray, longest: float, tree: list[np.ndarray], visits: int) -> list[int]:
-    """The first `visits` leaves that a query opens, nearest centre first.
+def best_bins(query: np.ndarray, longest: float, tree: list[np.ndarray], visits: int,
+              sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+    """The leaves that a query opens, nearest centre first.
 
-    Only a query's direction counts, so it is brought to the vectors' length.
+    These are `visits` leaves, and more until they hold `least` vectors by the
+    `sizes` of all leaves. Only a query's direction counts, so it is brought to
+    the vectors' length.
     """
     point = np.append(query * (longest / np.linalg.norm(query)), 0.0)
     apart = [_distances(point[None, :], centres)[0] for centres in tree]
-    queue, leaves = [(0.0, 0, 0)], []
-    while queue and len(leaves) < visits:
+    queue, leaves, held = [(0.0, 0, 0)], [], 0
+    while queue and (len(leaves) < visits or held < least):
         _, level, node = heapq.heappop(queue)
         if level == len(tree):
             leaves.append(node)
+            held += 0 if sizes is None else sizes[node]
             continue
         for child in range(node * BRANCHES, (node + 1) * BRANCHES):
             heapq.heappush(queue, (apart[level][child], level + 1, child))
@@ -178,9 +183,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95,
     visits = calibrated_visits(filed, longest, tree, trial["vec_id"].to_numpy(),
                                _matrix(trial["embedding"]) if len(trial) else np.zeros((0, 1)), k, recall)
 
+    sizes = np.zeros(LEAVES, dtype=np.int64)
+    for row in filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[row.leaf] = row.n
+
     @F.pandas_udf("array<int>")
     def bins(column: pd.Series) -> pd.Series:
-        return pd.Series([best_bins(q, longest, tree, visits) for q in column])
+        # One more than wanted, as a query may be filed there itself.
+        return pd.Series([best_bins(q, longest, tree, visits, sizes, k + 1) for q in column])
 
     # Leaves and the queries that open them meet as packed rows, so that a full leaf is many small units of work.
     def packed(rows: DataFrame, name: str) -> DataFrame:

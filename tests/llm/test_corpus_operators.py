@@ -235,3 +235,13 @@ def test_nearest_neighbours_recall(spark):
         assert np.allclose([s for _, s in near], [score[i] for i, _ in near])
     assert met / (20 * len(found)) >= 0.9
     assert nearest_neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_nearest_neighbours_fill_every_result(spark):
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(2030, 8))
+    x[30:] = x[30]  # nearly all queries find their copies in one leaf; the others lie in small ones
+    vectors = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)],
+                                    "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest(vectors, F.col("vec_id") < 2030, k=20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(2030), 20)

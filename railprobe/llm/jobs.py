@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from railprobe.llm import (
     decontamination,
     interpolated_lm,
+    jaccard_join,
     language_id,
     mixing,
     nearest_neighbours,
@@ -115,3 +116,8 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     # The writer deals the documents out by id, so they need no spreading before it.
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
     return token_files.read_token_files(path, spark)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share nine tenths of their three-word shingles, for every document."""
+    return jaccard_join.linked_texts(_documents(spark, data_dir), words_each=3, similarity="0.9")

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,14 @@ def size_classes(similarity: Fraction, largest: int) -> list[tuple[int, int]]:
     return classes
 
 
+@cache
+def block_counts(size: int, similarity: Fraction) -> list[tuple[int, int]]:
+    """(differing, blocks) for each class in which a set of this size can have a partner."""
+    differing = [int(most * (1 - similarity) / similarity) for _, most in size_classes(similarity, size)
+                 if most >= size * similarity]
+    return [(d, d + 2 + d // 32) for d in differing]
+
+
 def block_names(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Digests of column blocks; unequal sets that can be linked share at least one.
 
@@ -83,14 +92,12 @@ def block_names(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
     size = len(shingles)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
     names = []
-    for least, most in size_classes(similarity, size):
-        if most < size * similarity:
-            continue
-        differing = int(most * (1 - similarity) / similarity)
-        blocks, filled = differing + 2 + differing // 32, 0
+    for differing, blocks in block_counts(size, similarity):
+        filled = 0
         while filled <= differing:
             edges = (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64)
-            cuts = np.unique(np.concatenate([[0], np.searchsorted(shingles, edges), [size]]))
+            cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
+            cuts = cuts[np.diff(cuts, prepend=-1) > 0]
             filled, blocks = len(cuts) - 1, 2 * blocks
             names.append(sums[cuts[1:]] - sums[cuts[:-1]])
     return np.unique(np.concatenate(names)) if names else np.zeros(0, dtype=np.uint64)

@@ -7,9 +7,13 @@ share a hash about once in 10^19 pairs.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from functools import cache
+
 import numpy as np
 
-HASHED_AT_ONCE = 1 << 20  # bytes; hashing takes some thirty times their memory
+HASHED_AT_ONCE = 1 << 18  # bytes; hashing takes some thirty times their memory, so parts fit in a processor's cache
 BASE = 0xD1342543DE82EF95
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -21,32 +25,65 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+
+
+@cache
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
     return np.cumprod(out, out=out)
 
 
+def _hashed_part(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
+    edge = np.flatnonzero(np.diff(IS_SPACE[data]))
+    start, end = edge[::2] + 1, edge[1::2] + 1
+    most = 1 << (len(data) - 1).bit_length()
+    power, inverse = _powers(BASE, most), _powers(pow(BASE, -1, 1 << 64), most)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(VALUE[data] * power[:len(data)], out=sums[1:])
+    words = (sums[end] - sums[start]) * inverse[start]
+    before = np.searchsorted(start, np.cumsum([1] + [len(t) + 1 for t in texts]))
+    return mixed(words), np.diff(before)
+
+
+def _cut(text: bytes) -> Iterator[bytes]:
+    """Pieces of a text of about HASHED_AT_ONCE bytes that end between words."""
+    begin = 0
+    while begin < len(text):
+        space = re.compile(rb"[ \t-\r]").search(text, begin + HASHED_AT_ONCE)
+        end = space.start() if space else len(text)
+        yield text[begin:end]
+        begin = end
+
+
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of all texts, in order, and the number of words of each text.
 
     Words are separated by ASCII white space. Texts are hashed in parts of
-    about HASHED_AT_ONCE bytes, cut between words.
+    about HASHED_AT_ONCE bytes; a longer text is cut between words.
     """
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
-    space = IS_SPACE[data]
-    start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    end = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    value = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-    cuts = np.unique(np.searchsorted(start, np.arange(0, len(data) + HASHED_AT_ONCE, HASHED_AT_ONCE)))
-    longest = max((int(end[b - 1] - start[a]) for a, b in zip(cuts, cuts[1:])), default=0)
-    power, inverse = _powers(BASE, longest), _powers(pow(BASE, -1, 1 << 64), longest)
-    words = np.empty(len(start), dtype=np.uint64)
-    for a, b in zip(cuts, cuts[1:]):
-        first, last = start[a], end[b - 1]
-        sums = np.zeros(last - first + 1, dtype=np.uint64)
-        np.cumsum(value[data[first:last]] * power[:last - first], out=sums[1:])
-        words[a:b] = (sums[end[a:b] - first] - sums[start[a:b] - first]) * inverse[start[a:b] - first]
-    text_end = np.cumsum([len(t) + 1 for t in texts])
-    of = np.searchsorted(text_end, start - 1, side="right")
-    return mixed(words), np.bincount(of, minlength=len(texts))
+    words, sizes, part, held = [], [], [], 0
+
+    def finish() -> None:
+        nonlocal part, held
+        found, n = _hashed_part(part)
+        words.append(found)
+        sizes.append(n)
+        part, held = [], 0
+
+    for text in texts:
+        if part and held + len(text) > HASHED_AT_ONCE:
+            finish()
+        if len(text) > HASHED_AT_ONCE:
+            pieces = [_hashed_part([piece]) for piece in _cut(text)]
+            words += [found for found, _ in pieces]
+            sizes.append(np.array([sum(int(n[0]) for _, n in pieces)]))
+        else:
+            part.append(text)
+            held += len(text)
+    if part:
+        finish()
+    return (np.concatenate(words) if words else np.zeros(0, dtype=np.uint64),
+            np.concatenate(sizes) if sizes else np.zeros(0, dtype=np.int64))

@@ -1,6 +1,6 @@
 """Column expressions for messy text cells.
 
-Exports of inspection records pad cells with spaces and tabs, write blanks
+Exports of inspection records pad cells with white space, write blanks
 for missing values and leave numbers as text. These helpers normalise such
 cells inside Catalyst expressions, so they stay in whole-stage code
 generation and never leave the JVM.
@@ -17,16 +17,19 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+WHITE_SPACE = " \t\n\r\v\f"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing spaces and tabs; null stays null.
+    """Remove leading and trailing white space; null stays null.
 
     `btrim` with an explicit character set is a native string operation, so
     it runs in generated code without a regular expression."""
-    return F.btrim(_col(c), F.lit(" \t"))
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: str | Column) -> Column:
@@ -36,7 +39,7 @@ def clean_text(c: str | Column) -> Column:
 
 
 def is_blank_text(c: str | Column) -> Column:
-    """True for a non-null cell that is empty or only spaces and tabs."""
+    """True for a non-null cell that is empty or only white space."""
     c = _col(c)
     return c.isNotNull() & (strip_ws(c) == "")
 

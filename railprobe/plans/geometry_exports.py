@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 from railprobe.operators import profiling
 from railprobe.plans.spec import GEOMETRY_DIVISION
 from railprobe.session import materialize
+from railprobe.sources.csv_files import read_export_folder
 from railprobe.sources.csv_lines import parse_export_lines
 from railprobe.sources.tables import CSV_EXPORTS, read_table
 
+# The columns of an exported geometry exception after its row number, spelled as in the headers.
+EXPORT_COLUMNS = [
+    "prefix", "location_mp", "location_offset", "exception_date", "exception_type", "status", "header_name", "file_name",
+    "car", "heading", "roadmaster", "record_number", "class_ex_c", "class_sv_c", "length", "maxval", "begin_mp",
+    "begin_offset", "end_mp", "end_offset_feet", "curve", "event", "event_offset", "frieght_mph_q", "passenger_mph_q",
+    "track", "cant_left", "cant_right", "action_date", "authorized_inspector", "approved_date", "approved_by", "latitude",
+    "longitude", "engineer_milepost", "crt_s", "division", "subdivision", "error", "priority", "exception_action"]
 LABEL = "exception_type"
 DIVISION = "division"
 SUBDIVISION = "subdivision"
@@ -56,3 +64,10 @@ def geometry_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     written = {name: df if name == "rows" else materialize(df, f"geometry-export-{name.replace('_', '-')}")
                for name, df in reports.items()}
     return written["label_counts"]
+
+
+def load_geometry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of converted geometry CSV files as one all-text table; lines that are no records are written aside."""
+    records, aside = read_export_folder(spark, path, EXPORT_COLUMNS)
+    materialize(aside, "geometry-csv-set-aside")
+    return records

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railprobe.functions.text import clean_text
-from railprobe.operators import cleaning, evaluation, kmeans, knn, models, regions
+from railprobe.operators import cleaning, evaluation, grouped_trees, kmeans, knn, models, regions
 from railprobe.operators.features import prepare_model_rows
 from railprobe.plans.spec import RAIL_SPEC, RAIL_VECTOR, SPLIT_SEED, TEST_PERCENT
 from railprobe.session import broadcast_if_small, materialize, materialize_all, scratch_path
@@ -109,13 +109,12 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_per_division(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tree per division on the six features: (division, records, score)."""
-    rows = model_rows(spark, data_dir, SIX, extra=[S.region[0]])
-    divisions = [r[0] for r in read_table(spark, data_dir, RAIL).select(clean_text(S.region[0]).alias("d"))
-                 .dropna().distinct().collect()]
-    res = models.fit_per_group(rows, [S.region[0]], SIX, S.label, models.decision_tree(DEFAULT_DEPTH),
-                               groups=[(d,) for d in sorted(divisions)])
-    return spark.createDataFrame([(r.key[0], r.records, r.score) for r in res],
-                                 "division string, records bigint, score double")
+    division = S.region[0]
+    rows = model_rows(spark, data_dir, SIX, extra=[division])
+    scores = grouped_trees.score_per_group(rows, [division], SIX, S.label, max_depth=DEFAULT_DEPTH)
+    every = read_table(spark, data_dir, RAIL).select(clean_text(division).alias(division)).dropna().distinct()
+    return every.join(broadcast_if_small(scores), division, "left").select(
+        division, F.coalesce("records", F.lit(0)).alias("records"), "score")
 
 
 def tree_per_subdivision(spark: SparkSession, data_dir: str, pairs: list[tuple[str, str]] | None = None,
@@ -125,12 +124,13 @@ def tree_per_subdivision(spark: SparkSession, data_dir: str, pairs: list[tuple[s
     region = list(S.region)
     rows = model_rows(spark, data_dir, FOUR, extra=region)
     if pairs is None:
-        pairs = [tuple(r[c] for c in region) for r in
-                 rows.groupBy(*region).count().filter(F.col("count") >= min_rows).collect()]
-    res = models.fit_per_group(rows, region, FOUR, S.label, models.decision_tree(DEFAULT_DEPTH),
-                               groups=sorted(pairs))
-    return spark.createDataFrame([(*r.key, r.records, r.score) for r in res],
-                                 "division string, sub_division string, records bigint, score double")
+        enough = rows.groupBy(*region).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
+        listed = broadcast_if_small(enough.select(*region))
+    else:
+        listed = F.broadcast(spark.createDataFrame(pairs, ", ".join(f"{c} string" for c in region)).distinct())
+    scores = grouped_trees.score_per_group(rows.join(listed, region), region, FOUR, S.label, max_depth=DEFAULT_DEPTH)
+    return listed.join(broadcast_if_small(scores), region, "left").select(
+        *region, F.coalesce("records", F.lit(0)).alias("records"), "score")
 
 
 def _one_vs_rest(spark: SparkSession, data_dir: str):
@@ -387,10 +387,7 @@ def region_similarity_groups(spark: SparkSession, data_dir: str, threshold: floa
     groups, _ = merged_regions(rows, threshold)
     mapping = broadcast_if_small(groups.select(*region, "group_division", "group_sub_division"))
     tagged = rows.join(mapping, region, "inner")
-    members = {(r["group_division"], r["group_sub_division"]): r["n"] for r in
-               groups.groupBy("group_division", "group_sub_division").agg(F.count(F.lit(1)).alias("n")).collect()}
-    res = models.fit_per_group(tagged, ["group_division", "group_sub_division"], FOUR, S.label,
-                               models.decision_tree(DEFAULT_DEPTH), groups=sorted(members))
-    return spark.createDataFrame([(*r.key, members[r.key], r.records, r.score) for r in res],
-                                 "group_division string, group_sub_division string, regions bigint, "
-                                 "records bigint, score double")
+    names = ["group_division", "group_sub_division"]
+    scores = grouped_trees.score_per_group(tagged, names, FOUR, S.label, max_depth=DEFAULT_DEPTH)
+    members = groups.groupBy(*names).agg(F.count(F.lit(1)).alias("regions"))
+    return members.join(broadcast_if_small(scores), names, "left").select(*names, "regions", "records", "score")

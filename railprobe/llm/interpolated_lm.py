@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,18 +27,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railprobe.llm.text import LOWER_ASCII
+from railprobe.llm.word_hashes import hashed_words
 from railprobe.session import materialize
 
 BLOCK_BYTES = 12 << 20
-HASHED_AT_ONCE = 1 << 20  # bytes; hashing takes some thirty times their memory
+TOKENS_AT_ONCE = 1 << 18  # of a block, when its tokens are looked up; more if one text has more
 KEYS_PER_RANGE = 2_000_000
 END = np.uint64(0x5D4E9F2C8B7A6135)  # the end of a text, and the predecessor of its first word
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 CONTEXT_BUCKETS = 24
 STEPS_PER_BIT = 4
 NEVER = -99 * STEPS_PER_BIT  # the rounded estimate of what was not seen
-IS_SPACE = np.zeros(256, dtype=bool)
-IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def pack(a: np.ndarray) -> bytes:
@@ -48,41 +48,12 @@ def unpack(b: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(b), dtype=kind)
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts as 64-bit hashes, an END after each text, and the tokens of each text.
-
-    A hash is a polynomial in the word's bytes, so differences of running sums
-    give the hashes of all words at once.
-    """
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
-    space = IS_SPACE[data]
-    start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    end = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    draw = np.random.default_rng(7)
-    value = draw.integers(1, 1 << 63, 256, dtype=np.uint64)
-    base = np.uint64(0xD1342543DE82EF95)
-    power = np.full(len(data), base, dtype=np.uint64)
-    power[0] = 1
-    np.cumprod(power, out=power)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value[data] * power, dtype=np.uint64)])
-    power[:] = np.uint64(pow(int(base), -1, 1 << 64))
-    power[0] = 1
-    np.cumprod(power, out=power)
-    words = (sums[end] - sums[start]) * power[start]
-    words ^= words >> np.uint64(29)
-    text_end = np.cumsum([len(t) + 1 for t in texts])
-    of = np.searchsorted(text_end, start - 1, side="right")
+def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts as 64-bit hashes, an END after each text, and the tokens of each text."""
+    words, sizes = hashed_words(texts)
     tokens = np.full(len(words) + len(texts), END, dtype=np.uint64)
-    tokens[np.arange(len(words)) + of] = words
-    return tokens, np.bincount(of, minlength=len(texts)) + 1
-
-
-def hashed_in_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """What `hashed_words` gives, in less memory: whole texts, about HASHED_AT_ONCE bytes at a time."""
-    part = np.cumsum([len(t) for t in texts]) // HASHED_AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
-    tokens, sizes = zip(*[hashed_words(texts[i:j]) for i, j in pairwise(cuts)])
-    return np.concatenate(tokens), np.concatenate(sizes)
+    tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), sizes)] = words
+    return tokens, sizes + 1
 
 
 def pack_blocks(docs: DataFrame, training: Column) -> DataFrame:
@@ -94,7 +65,7 @@ def pack_blocks(docs: DataFrame, training: Column) -> DataFrame:
         size = 0
 
         def block() -> pd.DataFrame:
-            tokens, sizes = hashed_in_parts([t for _, t, _ in held])
+            tokens, sizes = tokens_of([t for _, t, _ in held])
             words, place = np.unique(tokens, return_inverse=True)
             return pd.DataFrame([{
                 "block": (part << 32) + number, "doc_ids": [i for i, _, _ in held], "training": [k for _, _, k in held],
@@ -115,35 +86,61 @@ def pack_blocks(docs: DataFrame, training: Column) -> DataFrame:
                                                 "sizes array<int>, words binary, tokens binary"), "word-blocks")
 
 
+class Tokens(NamedTuple):
+    """Some whole texts of a block: the text of each token, and the places of its word, predecessor and pair."""
+    text: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+
+
 class Block:
     """The tokens of a block, and the distinct keys whose counts it needs, in the order of its requests."""
 
     def __init__(self, row, ranges: int):
         self.sizes, self.doc_ids = np.asarray(row.sizes), row.doc_ids
-        self.training = np.repeat(np.asarray(row.training, dtype=bool), self.sizes)
-        words = np.frombuffer(row.words, dtype=np.uint64)
-        self.word = unpack(row.tokens, "<u4").astype(np.int64)
-        self.before = np.concatenate([[np.searchsorted(words, END)], self.word[:-1]])
-        pairs, pair = np.unique(words[self.before] * PAIR + words[self.word], return_inverse=True)
-        self.pair = pair + len(words)
-        self.n_words = len(words)
-        self.keys = np.concatenate([words, pairs])
+        self.training = np.asarray(row.training, dtype=bool)
+        self.words = np.frombuffer(row.words, dtype=np.uint64)
+        self.word = unpack(row.tokens, "<u4")
+        self.before = np.concatenate([[np.searchsorted(self.words, END)], self.word[:-1]]).astype("<u4")
+        pairs = self.words[self.before]
+        pairs *= PAIR
+        pairs += self.words[self.word]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        new = np.diff(pairs, prepend=~pairs[:1]) != 0
+        self.pair = np.empty(len(pairs), dtype=np.uint32)
+        self.pair[order] = np.cumsum(new, dtype=np.uint32) + np.uint32(len(self.words) - 1)
+        self.keys = np.concatenate([self.words, pairs[new]])
+        del order, pairs, new
         in_range = (self.keys % np.uint64(ranges)).astype(np.uint32)
-        self.order = np.argsort(in_range, kind="stable")
+        self.order = np.argsort(in_range, kind="stable").astype(np.uint32)
         self.ends = np.cumsum(np.bincount(in_range, minlength=ranges))
 
+    def parts(self, training_only: bool = False) -> Iterator[Tokens]:
+        """The tokens of all texts, or of the training texts, some whole texts at a time."""
+        ends = np.cumsum(self.sizes)
+        part = (ends - self.sizes) // TOKENS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(ends)]
+        for i, j in pairwise(cuts):
+            begin, end = int(ends[i] - self.sizes[i]), int(ends[j - 1])
+            text = np.repeat(np.arange(i, j), self.sizes[i:j])
+            found = Tokens(text, *(x[begin:end].astype(np.int64) for x in (self.word, self.before, self.pair)))
+            yield Tokens(*(x[self.training[text]] for x in found)) if training_only else found
+
     def own_counts(self) -> np.ndarray:
         """How often the block's training documents have each key."""
-        n = len(self.keys)
-        return (np.bincount(self.word[self.training], minlength=n)
-                + np.bincount(self.pair[self.training], minlength=n)).astype("<u4")
-
-    def answered(self, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, the training counts of its pair, its predecessor and itself."""
-        found = np.concatenate([unpack(c, "<u4") for c in answers.sort_values("range")["counts"]])
+        counts = np.zeros(len(self.keys), dtype=np.int64)
+        for part in self.parts(training_only=True):
+            counts += np.bincount(part.word, minlength=len(counts))
+            counts += np.bincount(part.pair, minlength=len(counts))
+        return counts.astype("<u4")
+
+    def answered(self, answers: pd.DataFrame) -> np.ndarray:
+        """The training count of each key."""
         counts = np.empty(len(self.keys), dtype=np.int64)
-        counts[self.order] = found
-        return counts[self.pair], counts[self.before], counts[self.word]
+        counts[self.order] = np.concatenate([unpack(c, "<u4") for c in answers.sort_values("range")["counts"]])
+        return counts
 
 
 def count_keys(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -153,7 +150,7 @@ def count_keys(blocks: DataFrame, ranges: int) -> DataFrame:
         for rows in parts:
             for row in rows.itertuples():
                 b = Block(row, ranges)
-                keys, counts, is_word = b.keys[b.order], b.own_counts()[b.order], b.order < b.n_words
+                keys, counts, is_word = b.keys[b.order], b.own_counts()[b.order], b.order < len(b.words)
                 cut = list(zip(np.concatenate([[0], b.ends[:-1]]), b.ends))
                 yield pd.DataFrame({"range": np.arange(ranges, dtype=np.int32), "block": row.block,
                                     "keys": [keys[i:j].tobytes() for i, j in cut],
@@ -198,17 +195,17 @@ def deleted_estimates(blocks: DataFrame, answers: DataFrame, ranges: int, tokens
 
     def estimates(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         b = Block(next(block.itertuples()), ranges)
-        pair, before, word = (n[b.training] for n in b.answered(counts))
-        doc = np.repeat(np.arange(len(b.sizes)), b.sizes)[b.training]
-        size = np.repeat(b.sizes, b.sizes)[b.training]
-        own = _own(doc, b.word[b.training])
-        # Every text ends with END, once, which is also the predecessor of the next one's first word.
-        left = before - np.concatenate([[1], own])[:len(own)]
-        with np.errstate(divide="ignore"):
-            seen = [np.log2((pair - _own(doc, b.pair[b.training])) / np.maximum(left, 1)),
-                    np.log2((word - own) / np.maximum(tokens - size, 1))]
-        below = [-np.maximum(s * STEPS_PER_BIT, NEVER).round().astype(np.int64) for s in seen]
-        n = np.bincount((_bucket(left) * steps + below[0]) * steps + below[1])
+        count, n = b.answered(counts), np.zeros(CONTEXT_BUCKETS * steps**2, dtype=np.int64)
+        for t in b.parts(training_only=True):
+            own, size = _own(t.text, t.word), b.sizes[t.text]
+            # Every text ends with END, once, which is also the predecessor of the next one's first word.
+            left = count[t.before] - np.concatenate([[1], own])[:len(own)]
+            with np.errstate(divide="ignore"):
+                seen = [np.log2((count[t.pair] - _own(t.text, t.pair)) / np.maximum(left, 1)),
+                        np.log2((count[t.word] - own) / np.maximum(tokens - size, 1))]
+            below = [-np.maximum(s * STEPS_PER_BIT, NEVER).round().astype(np.int64) for s in seen]
+            place, times = np.unique((_bucket(left) * steps + below[0]) * steps + below[1], return_counts=True)
+            n[place] += times
         found = np.flatnonzero(n)
         return pd.DataFrame({"bucket": found // steps**2, "pair": -(found // steps % steps), "word": -(found % steps),
                              "n": n[found]})
@@ -253,14 +250,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def score(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         b = Block(next(block.itertuples()), ranges)
-        pair, before, word = b.answered(counts)
-        w = weights[_bucket(before)]
-        p = w[:, 0] * pair / np.maximum(before, 1) + w[:, 1] * word / max(tokens, 1) + w[:, 2] / (known_words + 1)
-        base = np.log10((word + 0.5) / (tokens + 0.5 * (known_words + 1)))
-        first = np.cumsum(b.sizes) - b.sizes
-        return pd.DataFrame({"doc_id": b.doc_ids, "n_tokens": b.sizes, "n_known": np.add.reduceat((word > 0) * 1, first),
-                             "train_tokens": tokens, "base_score": np.add.reduceat(base, first),
-                             "score": np.add.reduceat(np.log10(p), first)})
+        count, sums = b.answered(counts), np.zeros((3, len(b.sizes)))
+        for t in b.parts():
+            before, word = count[t.before], count[t.word]
+            w = weights[_bucket(before)]
+            p = (w[:, 0] * count[t.pair] / np.maximum(before, 1) + w[:, 1] * word / max(tokens, 1)
+                 + w[:, 2] / (known_words + 1))
+            base = np.log10((word + 0.5) / (tokens + 0.5 * (known_words + 1)))
+            for total, x in zip(sums, (word > 0, base, np.log10(p))):
+                total += np.bincount(t.text, x, len(total))
+        return pd.DataFrame({"doc_id": b.doc_ids, "n_tokens": b.sizes, "n_known": sums[0].astype(np.int64),
+                             "train_tokens": tokens, "base_score": sums[1], "score": sums[2]})
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

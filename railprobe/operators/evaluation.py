@@ -64,3 +64,19 @@ def score_histogram(df: DataFrame, score: str, bins: int = 10) -> DataFrame:
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(F.broadcast(counts), "bin", "left")
             .select("bin", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+def score_histograms(df: DataFrame, group: str, groups: list[str], score: str, bins: int = 10) -> DataFrame:
+    """(group, bin, n): the histogram of a [0, 1] score in each group, as in `score_histogram`; zero-filled."""
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    counts = df.groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = df.sparkSession.createDataFrame([(g, i) for g in groups for i in range(bins)], f"{group} string, bin int")
+    return grid.join(F.broadcast(counts), [group, "bin"], "left").select(group, "bin", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def rescale(df: DataFrame, score: str) -> DataFrame:
+    """`df` with a score moved to [0, 1] by its least and largest value; 0 if these are equal."""
+    ends = df.agg(F.min(score).alias("_least"), F.max(score).alias("_most"))
+    width = F.col("_most") - F.col("_least")
+    moved = F.when(width > 0, (F.col(score) - F.col("_least")) / width).otherwise(F.lit(0.0))
+    return df.crossJoin(F.broadcast(ends)).withColumn(score, moved).select(df.columns)

@@ -197,12 +197,9 @@ def bag_features(features: list[str], bags: int, seed: int = 42) -> list[list[st
     return out
 
 
-def bagged_knn(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str,
-               bags: int = 10, k: int = 5, seed: int = 42, row_fraction: float = 0.5) -> DataFrame:
-    """Bagged k-nearest voters: each bag draws about `row_fraction` of the
-    train rows with replacement (a Poisson count per row from the id hash)
-    and half the features without; class shares of each bag's vote are
-    averaged and the largest wins, ties to the smaller label."""
+def _bag_votes(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str,
+               bags: int, k: int, seed: int, row_fraction: float) -> tuple[DataFrame, DataFrame]:
+    """The test rows once per bag, and the share of each label among the neighbours of their vectors."""
     chosen = bag_features(features, bags, seed)
     d = len(chosen[0])
     xs = _dims(d)
@@ -225,7 +222,30 @@ def bagged_knn(train: DataFrame, test: DataFrame, features: list[str], label: st
     votes = nearest_votes(tr, te.select("key", *xs), d, k)
     shares = (votes.select("key", *xs, "got", F.inline("votes"))
               .groupBy("key", *xs, "label").agg((F.sum("take") / F.first("got")).alias("share")))
-    return _average_votes(te, shares, xs, id_col, label, bags)
+    return te, shares
+
+
+def bagged_knn(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str,
+               bags: int = 10, k: int = 5, seed: int = 42, row_fraction: float = 0.5) -> DataFrame:
+    """Bagged k-nearest voters: each bag draws about `row_fraction` of the
+    train rows with replacement (a Poisson count per row from the id hash)
+    and half the features without; class shares of each bag's vote are
+    averaged and the largest wins, ties to the smaller label."""
+    te, shares = _bag_votes(train, test, features, label, id_col, bags, k, seed, row_fraction)
+    return _average_votes(te, shares, [c for c in te.columns if c not in ("key", id_col, label)], id_col, label, bags)
+
+
+def bagged_vote_share(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str, positive: str,
+                      bags: int = 10, k: int = 5, seed: int = 42, row_fraction: float = 0.5) -> DataFrame:
+    """(id, score) for every test row: the mean share of `positive` in the votes of `bagged_knn`."""
+    te, shares = _bag_votes(train, test, features, label, id_col, bags, k, seed, row_fraction)
+    xs = [c for c in te.columns if c not in ("key", id_col, label)]
+    for_it = shares.filter(F.col("label") == positive).select("key", *xs, "share")
+    # Copies of a record share an id and a vector; dividing by their number leaves one score for each of them.
+    found = te.join(for_it, ["key", *xs], "left").groupBy(id_col).agg(
+        F.sum("share").alias("_sum"), F.count_if(F.col("key") == 0).alias("_copies"))
+    score = F.round(F.coalesce("_sum", F.lit(0.0)) / F.col("_copies") / bags, 12)
+    return found.select(id_col, F.explode(F.array_repeat(score, F.col("_copies").cast("int"))).alias("score"))
 
 
 def _average_votes(te: DataFrame, shares: DataFrame, xs: list[str], id_col: str, label: str,

@@ -64,6 +64,29 @@ class FittedClassifier:
         return scored.select(*df.columns, F.element_at(lookup, F.col(PREDICTION).cast("int") + 1).alias(out),
                              F.array_max(vector_to_array("probability")).alias("probability"))
 
+    def class_score(self, df: DataFrame, label: str, out: str = "score") -> DataFrame:
+        """Add `out`, the probability that the model gives to `label`; 0 for a label it never saw."""
+        place = self.labels.index(label) + 1 if label in self.labels else 0
+        share = F.element_at(vector_to_array("probability"), place) if place else F.lit(0.0)
+        return self.model.transform(df).select(*df.columns, share.alias(out))
+
+
+def svm_margin(train: DataFrame, test: DataFrame, features: list[str], label: str, positive: str,
+               out: str = "score", max_iter: int = 100, reg: float = 0.01) -> DataFrame:
+    """`test` with `out`, the margin of a linear SVM that tells `positive` from all other labels.
+
+    Features are standardised on the train rows. Without train rows of both kinds every margin is 0.
+    """
+    told = train.withColumn("_y", F.coalesce(F.col(label) == F.lit(positive), F.lit(False)).cast("double"))
+    if told.select("_y").distinct().count() < 2:
+        return test.withColumn(out, F.lit(0.0))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol=FEATURES, withMean=True, withStd=True),
+        LinearSVC(maxIter=max_iter, regParam=reg, standardization=False, featuresCol=FEATURES, labelCol="_y",
+                  rawPredictionCol="_margins")]).fit(told)
+    return model.transform(test).select(*test.columns, vector_to_array("_margins")[1].alias(out))
+
 
 EstimatorFactory = Callable[[int, int], object]
 

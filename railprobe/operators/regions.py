@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from railprobe.operators.components import connected_components
 from railprobe.session import broadcast_if_small
 
+# Parts into which the partners of one region are dealt.
+PAIR_SLICES = 16
+
 
 def region_distributions(df: DataFrame, region: list[str], label: str, normalize: bool = True) -> DataFrame:
     """One row per region: its keys, `rows`, and `dist`, a map from label to
@@ -68,7 +71,8 @@ def region_pairs(numbered: DataFrame, region: list[str]) -> DataFrame:
     small = broadcast_if_small(numbered.select("rid", *region, "dist"))
     pairs = numbered.select(F.col("rid").alias("rid_a"),
                             F.explode(F.sequence(F.col("rid") + 1, F.lit(r))).alias("rid_b"))
-    pairs = pairs.filter(F.col("rid_b") > F.col("rid_a"))
+    # The numbering leaves one partition; the pairs are dealt out before they are measured.
+    pairs = pairs.filter(F.col("rid_b") > F.col("rid_a")).repartition("rid_a", F.pmod("rid_b", F.lit(PAIR_SLICES)))
     a = small.select(F.col("rid").alias("rid_a"), *[F.col(k).alias(f"{k}_a") for k in region],
                      F.col("dist").alias("dist_a"))
     b = small.select(F.col("rid").alias("rid_b"), *[F.col(k).alias(f"{k}_b") for k in region],

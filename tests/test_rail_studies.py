@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from railprobe.operators import models, profiling
+from railprobe.operators import evaluation, knn, models, profiling
 from railprobe.plans import geometry_models, geometry_profile, rail_models, rail_studies
 from railprobe.session import checkpoint_root
 
@@ -95,3 +95,38 @@ def test_group_with_one_label(spark):
 def test_summary_of_an_empty_table(spark):
     out = profiling.column_summary(spark.createDataFrame([], "a string, b double"), ["a", "b"]).collect()
     assert sorted(tuple(r) for r in out) == [("a", 0, None), ("b", 0, None)]
+
+
+def test_effect_of_grouping(spark, sf001):
+    found = {r.scheme: r for r in rail_studies.preprocessing_effect_study(spark, sf001).collect()}
+    assert set(found) == set(rail_studies.SCHEMES)
+    test = rail_models.model_rows(spark, sf001, rail_models.FOUR).filter("is_test")
+    assert all(found[s].n == test.count() for s in ("flat", "division", "subdivision", "merged"))
+    known = rail_models.grouped_rows(spark, sf001, rail_models.FOUR).filter("is_test").count()
+    assert all(found[s].n == known for s in ("flat_grouped", "super_class", "hierarchy"))
+    assert 0 < found["hierarchy"].accuracy <= found["super_class"].accuracy <= 1
+
+
+def test_model_scores_cover_the_test_rows(spark, sf001):
+    rows = rail_models.model_rows(spark, sf001, rail_models.SIX)
+    found = rail_studies.model_score_histograms(spark, sf001).collect()
+    assert len(found) == 50 and {r.bin for r in found} == set(range(10))
+    sums = Counter()
+    for r in found:
+        sums[r.model] += r.n
+    assert set(sums.values()) == {rows.filter("is_test").count()} and len(sums) == 5
+    # Votes for a label, summed over the labels, are one for every test row.
+    common = rows.filter("defect_type IN ('TDD', 'SDZ') OR defect_type < 'D'").cache()
+    train, test = common.filter("NOT is_test"), common.filter("is_test")
+    shares = Counter()
+    for label in {r[0] for r in train.select("defect_type").distinct().collect()}:
+        for r in knn.bagged_vote_share(train, test, rail_models.THREE, "defect_type", "defect_id", label, bags=2).collect():
+            shares[r.defect_id] += r.score
+    copies = Counter(r.defect_id for r in test.collect())
+    assert copies and all(math.isclose(shares[i], n, abs_tol=1e-6) for i, n in copies.items())
+
+
+def test_rescaled_scores(spark):
+    df = spark.createDataFrame([(-2.0,), (0.0,), (2.0,)], "score double")
+    assert [r[0] for r in evaluation.rescale(df, "score").orderBy("score").collect()] == [0.0, 0.5, 1.0]
+    assert [r[0] for r in evaluation.rescale(df.limit(1), "score").collect()] == [0.0]

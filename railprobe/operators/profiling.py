@@ -75,21 +75,27 @@ def _value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return _unpivot_text(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _for_every_column(counted: DataFrame, cols: list[str]) -> DataFrame:
+    """`counted` with a row for every column; an empty table has no value in any."""
+    names = counted.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(F.broadcast(counted), "column", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
+
+
 def column_distinct_count(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact distinct values per column; missing (null or blank) counts as one value."""
-    return (_value_counts(df, cols).groupBy("column")
-            .agg(F.count(F.lit(1)).alias("distinct")))
+    return _for_every_column(_value_counts(df, cols).groupBy("column").agg(F.count(F.lit(1)).alias("distinct")), cols)
 
 
 def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct count and missing fraction per column, from one scan."""
-    return (_value_counts(df, cols).groupBy("column")
-            .agg(F.count(F.lit(1)).alias("distinct"),
-                 F.sum("n").alias("_rows"),
-                 F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("_present"))
-            .select("column", "distinct",
-                    F.round(F.lit(1.0) - F.col("_present").cast("double") / F.col("_rows"), 2)
-                    .alias("missing_fraction")))
+    """Distinct count and missing fraction (null for an empty table) per column, from one scan."""
+    counted = (_value_counts(df, cols).groupBy("column")
+               .agg(F.count(F.lit(1)).alias("distinct"),
+                    F.sum("n").alias("_rows"),
+                    F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("_present"))
+               .select("column", "distinct",
+                       F.round(F.lit(1.0) - F.col("_present").cast("double") / F.col("_rows"), 2)
+                       .alias("missing_fraction")))
+    return _for_every_column(counted, cols)
 
 
 def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -106,9 +112,8 @@ def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     counted = _value_counts(plain, cols).groupBy("column").agg(
         F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_missing"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(counted, "column", "left").select(
-        "column", F.coalesce("distinct", F.lit(0)).alias("distinct"),
+    return _for_every_column(counted, cols).select(
+        "column", "distinct",
         (F.expr("(200 * _missing + _rows) div (2 * _rows)") / F.lit(100.0)).alias("missing_fraction"))
 
 

@@ -56,8 +56,3 @@ TEST_PERCENT = 30
 
 # The division every geometry exception belongs to in the geometry export.
 GEOMETRY_DIVISION = "MIDLAND"
-
-# The export header names the geometry jobs rely on, as spelled in the files.
-GEOMETRY_HEADER_DIVISION = "DIVISION"
-GEOMETRY_HEADER_SUBDIVISION = "SUBDIVISION"
-GEOMETRY_HEADER_LABEL = "EXCEPTION TYPE"

@@ -41,7 +41,9 @@ def test_projection_is_pruned(spark, sf001):
 def test_operators_accept_empty_input(spark, sf001):
     rail = spark.read.parquet(f"{sf001}/rail_defects.parquet").limit(0)
     assert profiling.cohort_label_histogram(cleaning.clean_table(rail), "defect_type", {}).count() == 0
-    assert profiling.column_profile(rail, ["division", "side"]).count() == 0
+    columns = ["division", "side"]
+    assert sorted(map(tuple, profiling.column_profile(rail, columns).collect())) == [(c, 0, None) for c in columns]
+    assert sorted(map(tuple, profiling.column_distinct_count(rail, columns).collect())) == [(c, 0) for c in columns]
     assert profiling.describe_numeric(rail, ["size"]).first()["mean"] is None
     assert [r["n"] for r in profiling.numeric_histogram(rail, "age", 4).collect()] == [0, 0, 0, 0]
     assert profiling.hexbin_counts(rail, "size", "mgt").count() == 0
@@ -92,3 +94,9 @@ def test_same_result_after_repartition(spark, odd, parts):
     ]
     for case in cases:
         assert_same_rows(rows_of(case(rail)), rows_of(case(moved)))
+
+
+def test_cells_of_line_breaks_are_missing(spark):
+    cells = spark.createDataFrame([("a", " x\n"), ("b", "\r\n"), ("c", "\f \t")], "id string, cell string")
+    assert profiling.completeness_report(cells).first()["complete"] == 1
+    assert [r.id for r in cleaning.drop_incomplete(cells).collect()] == ["a"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railprobe.functions.text import clean_text, strip_ws
-from railprobe.session import broadcast_if_small
+from railprobe.session import broadcast_if_small, materialize
 
 # A comma and the cell after it. A cell that starts with a quote ends at the next quote that isn't doubled.
 CELL = r',(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+)'
@@ -57,11 +57,14 @@ def read_export_folder(spark: SparkSession, path: str, columns: list[str]) -> tu
     header are skipped. Lines with more or fewer cells than the header, or with
     a quote that is not closed, are set aside as (source_file, line).
     """
-    lines = read_lines(spark, path).withColumn("cells", split_cells(F.col("line")))
-    names = F.transform("cells", lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
-    places = F.transform(F.array(*map(F.lit, columns)), lambda name: F.array_position("names", name) - 1)
-    headers = (lines.filter("is_first").select("source_file", F.col("cells").alias("header"), names.alias("names"))
-               .select("source_file", "header", places.alias("places")))
+    lines = read_lines(spark, path)
+    # Written before they are split and once more after, so that neither is done again for every line or name.
+    first = materialize(lines.filter("is_first").select("source_file", "line"), "csv-headers")
+    headers = materialize(first.select("source_file", split_cells(F.col("line")).alias("header")), "csv-headers")
+    names = F.transform("header", lambda name: F.replace(F.lower(name), F.lit(" "), F.lit("_")))
+    places = F.array(*[F.array_position(names, F.lit(c)) - 1 for c in columns])
+    headers = headers.select("source_file", "header", places.alias("places"))
+    lines = lines.withColumn("cells", split_cells(F.col("line")))
     data = (lines.filter(~F.col("is_first") & (strip_ws("line") != "")).join(broadcast_if_small(headers), "source_file")
             .filter(~F.col("cells").eqNullSafe(F.col("header"))))
     fits = F.coalesce(F.size("cells") == F.size("header"), F.lit(False))

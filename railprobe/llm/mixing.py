@@ -83,7 +83,8 @@ def _draw(*of: Column | str) -> Column:
 
 def token_count(text: Column) -> Column:
     """Words between white space, and one end, which every document has."""
-    return (F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")) + 1).cast("long")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+    return (F.size(words) + 1).cast("long")
 
 
 def in_blocks(docs: DataFrame, seed: int = 42, blocks: int = BLOCKS) -> DataFrame:

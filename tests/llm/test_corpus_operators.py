@@ -119,6 +119,12 @@ def test_mix_keeps_all_and_repeats_small_sources(spark, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_token_count_of_odd_texts(spark):
+    texts = spark.createDataFrame([(0, None), (1, ""), (2, " \n"), (3, "\na b"), (4, "a  b\tc \n")], "id int, text string")
+    counts = dict(texts.select("id", mixing.token_count(F.col("text"))).collect())
+    assert counts == {0: 1, 1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_mix_meets_an_entropy(spark):
     sized = spark.createDataFrame([("a", 700), ("b", 200), ("c", 100)], "source string, n_tokens long")
     weights = [r.weight for r in mixing.mixing_weights(sized, entropy=1.0).collect()]

@@ -8,7 +8,8 @@ but the last return the columns of `documents`:
 2. near duplicates: one document of each group stays
 3. benchmark passages: documents that repeat ten words of a test item go
 4. mix: small sources are repeated up to twice
-5. token files: what is left is written as token ids; the result describes it
+5. token files: what is left is written as token ids in the order of the mix,
+   which keeps the readings of a document apart; the result describes them
 
 Rows with null or empty texts have no language and go in the first stage. Any
 further columns of the documents are carried along.
@@ -37,8 +38,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language was told, however short or unusual their text is."""
     model = language_id.fit_languages(docs.filter(id_fold(F.col("doc_id"), 4) != 2))
-    found = docs.withColumn("_language", language_id.language(docs, model))
-    return found.filter(F.col("_language.lang") != language_id.UNKNOWN).select(docs.columns)
+    return docs.filter(language_id.language(docs, model)["lang"] != language_id.UNKNOWN)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,13 +59,16 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice."""
-    return mixing.mix(docs, max_repetitions=2.0).select(docs.columns)
+    # The row travels as one value, so that no column of it meets one that the mix adds.
+    whole = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row"))
+    return mixing.mix(whole, max_repetitions=2.0).select("_row.*")
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token files of all documents, described by (doc_id, start, n_tokens, ids_crc32)."""
+    """Token files of all documents in the order of the mix, described by (doc_id, start, n_tokens, ids_crc32)."""
     path = scratch_path(spark, "token-files")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    token_files.write_token_files(mixing.in_order_again(docs), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
+                                  order="place")
     return token_files.read_token_files(path, spark)
 
 

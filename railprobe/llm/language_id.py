@@ -18,9 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railprobe.llm.training_texts import training_texts
+
 ORDER = 3
 START = b"\n" * ORDER
 BYTES_AT_ONCE = 1 << 20
@@ -108,28 +110,16 @@ def code_lengths(model: dict, text: bytes) -> np.ndarray:
     return total
 
 
-def training_sample(labelled: DataFrame, per_language: int, max_text_bytes: int) -> dict[str, list[bytes]]:
-    """Up to `per_language` whole texts of each language, drawn by a hash of the id.
+def fit_languages(labelled: DataFrame, per_language: int = 400, language_bytes: int = 1 << 21) -> dict:
+    """Fit the context trees on a bounded sample of the rows of `labelled` (doc_id, text, lang).
 
-    Texts over `max_text_bytes` bytes and rows without a text or language are
-    not drawn, which bounds what the driver receives.
+    `training_texts` tells the bounds; a language that only has long texts is learned too.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= max_text_bytes)
-                             & (F.octet_length("text") > 0))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = (usable.select("doc_id", "lang").withColumn("turn", turn).filter(F.col("turn") <= per_language)
-             .select(F.col("doc_id").alias("drawn_id"), F.col("lang").alias("drawn_lang")).distinct())
-    rows = usable.join(F.broadcast(drawn), (F.col("doc_id") == F.col("drawn_id"))
-                       & (F.col("lang") == F.col("drawn_lang"))).select("doc_id", "lang", "text")
     texts: dict[str, list[bytes]] = {}
-    for row in sorted(rows.collect()):
-        texts.setdefault(row.lang, []).append(row.text.encode("utf-8", "replace"))
-    return texts
-
-
-def fit_languages(labelled: DataFrame, per_language: int = 400, max_text_bytes: int = 1 << 16) -> dict:
-    """Fit the context trees on a bounded sample of the rows of `labelled` (doc_id, text, lang)."""
-    return fit(training_sample(labelled, per_language, max_text_bytes))
+    sample = training_texts(labelled.filter("text != ''"), "lang", per_language, language_bytes)
+    for lang, text in zip(sample["label"], sample["text"]):
+        texts.setdefault(lang, []).append(text.encode("utf-8", "replace"))
+    return fit(texts)
 
 
 def language(docs: DataFrame, model: dict) -> Column:

@@ -105,12 +105,21 @@ def block_turns(sized: DataFrame, max_repetitions: float = 2.0, entropy: float |
     turns = (owned.join(broadcast_if_small(weights), F.col("_source").eqNullSafe(F.col("source")))
              .select("_source", "_block", "block_tokens", "tokens", "weight", "passes",
                      F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))).alias("pass")))
+    turns = turns.withColumn("done", passes_done(seed))
+    # The last block is read if more than half of it is within the budget.
+    return turns.filter("pass = 1 OR done < passes").select("_source", "_block", "weight", "pass", place().alias("place"))
+
+
+def passes_done(seed: int) -> Column:
+    """Passes over the source that are done halfway through a block; every pass has its own order of blocks."""
     order = Window.partitionBy("_source", "pass").orderBy(_draw(F.lit(seed), "_source", "pass", "_block"), "_block")
     middle = F.sum("block_tokens").over(order) - F.col("block_tokens") / 2
-    turns = turns.withColumn("done", F.col("pass") - 1 + middle / F.col("tokens"))
-    # The last block is read if more than half of it is within the budget.
-    return turns.filter("pass = 1 OR done < passes").select(
-        "_source", "_block", "weight", "pass", (F.col("done") / F.ceil("passes")).alias("place"))
+    return F.col("pass") - 1 + middle / F.col("tokens")
+
+
+def place() -> Column:
+    """Where in the run, in [0, 1), a block is read, so that its source is spread evenly over the whole run."""
+    return F.least(F.col("done") / F.col("passes"), F.lit(1 - 1e-9))
 
 
 def mix(docs: DataFrame, max_repetitions: float = 2.0, entropy: float | None = None,
@@ -130,3 +139,25 @@ def mix(docs: DataFrame, max_repetitions: float = 2.0, entropy: float | None = N
         F.col("_source").alias("_of_source"), F.col("_block").alias("_of_block"), "weight", "pass", "place")
     return placed.join(turns, F.col("_source").eqNullSafe(F.col("_of_source"))
                        & (F.col("_block") == F.col("_of_block"))).drop("_source", "_block", "_of_source", "_of_block")
+
+
+def in_order_again(mixed: DataFrame, seed: int = 42, blocks: int = BLOCKS) -> DataFrame:
+    """(doc_id, text, place) for the rows of a mix of which only doc_id, source and text were kept.
+
+    The equal rows of a document are its passes. Their places follow from the
+    sizes of all blocks, as in `mix`, but sizes are in bytes.
+    """
+    copy = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("_block"))
+    numbered = in_blocks(mixed.select("doc_id", "source", "text"), seed, blocks).withColumns(
+        {"_text": F.xxhash64("text"), "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)) + 1}).withColumn("pass", copy)
+    owned = materialize(numbered.groupBy("_source", "_block", "pass").agg(F.sum("_bytes").alias("block_tokens")),
+                        "block-bytes")
+    sources = owned.groupBy("_source").agg(
+        F.sum(F.when(F.col("pass") == 1, F.col("block_tokens"))).alias("tokens"), F.sum("block_tokens").alias("all_tokens"))
+    turns = (owned.join(broadcast_if_small(sources.withColumnRenamed("_source", "source")),
+                        F.col("_source").eqNullSafe(F.col("source")))
+             .withColumn("passes", F.col("all_tokens") / F.col("tokens")).withColumn("done", passes_done(seed)))
+    turns = broadcast_if_small(turns.select(F.col("_source").alias("_of_source"), F.col("_block").alias("_of_block"),
+                                            F.col("pass").alias("_of_pass"), place().alias("place")))
+    return numbered.join(turns, F.col("_source").eqNullSafe(F.col("_of_source")) & (F.col("_block") == F.col("_of_block"))
+                         & (F.col("pass") == F.col("_of_pass"))).select("doc_id", "text", "place")

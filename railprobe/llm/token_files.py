@@ -1,6 +1,6 @@
 """Token ids in compressed plane files.
 
-Documents are encoded in ascending order of doc_id. Their ids are cut into
+Documents are encoded in ascending order of doc_id, or of another column. Their ids are cut into
 blocks of a fixed size, and a block is transposed: its first plane has the
 first byte (or bit) of every id, the next plane the second, and so on. The high
 planes of small ids hold almost only zeros, so each plane, compressed by
@@ -104,14 +104,17 @@ def from_planes(planes: list[bytes], n: int) -> np.ndarray:
     return np.stack(raw, axis=1).copy().view("<u4").ravel()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, unit: str = "byte") -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, unit: str = "byte",
+                      order: str = "doc_id") -> None:
     """Encode the texts of `docs` (doc_id, text), each with `end_id` after it, and write them to `path`.
 
     The tokenizer lower-cases, splits words from other characters and codes
     them by bytes; texts are encoded piece by piece on that ground.
 
-    A null text is empty. Rows with equal doc_id follow each other, ordered by
-    text; those without one come first. `unit` is "byte" or "bit".
+    Documents stand in ascending `order`, a column of `docs`. Rows that are
+    equal in it follow each other, ordered by doc_id and text; those without a
+    value come first. A null text is empty. `unit` is "byte" or "bit". Further
+    columns are not written.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
@@ -141,7 +144,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if doc_ids:
             yield pd.DataFrame([segment(part, number, doc_ids, texts)])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    kept = docs.select("doc_id", "text", F.col(order).alias("_order"))
+    ordered = kept.repartitionByRange("_order", "doc_id").sortWithinPartitions("_order", "doc_id", "text")
     # Ids go to and from Python as text: beside a null, pandas would round large ones.
     ordered = ordered.select(F.col("doc_id").cast("string"), "text")
     # Spark's own compression would find nothing left to gain.

@@ -19,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railprobe.llm.training_texts import training_texts
+
 # A-Z become a-z, and every other ASCII character outside a word becomes a space.
 WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 AS_WORDS = bytes.maketrans(bytes(b for b in range(256) if b not in WORD_BYTES) + string.ascii_uppercase.encode(),
@@ -102,26 +104,12 @@ def probability(model: dict, text: str | None) -> float:
     return float(_sigmoid(_sums(at, np.zeros(1, np.int64), model["weight"], model["pair"])[0][0]))
 
 
-def balanced_sample(labelled: DataFrame, label: str, per_class: int, max_text_bytes: int) -> pd.DataFrame:
-    """Up to `per_class` whole texts of each value of `label`, drawn by a hash of the id.
-
-    Texts over `max_text_bytes` bytes and rows without a label or text are
-    not drawn, which bounds what the driver receives.
-    """
-    usable = labelled.filter(F.col(label).isNotNull() & (F.octet_length("text") <= max_text_bytes))
-    turn = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = (usable.select("doc_id", label).withColumn("turn", turn).filter(F.col("turn") <= per_class)
-             .select("doc_id").distinct())
-    rows = usable.join(F.broadcast(drawn), "doc_id").select("doc_id", label, "text").toPandas()
-    return rows.sort_values(["doc_id", "text"], ignore_index=True)
-
-
-def fit_toxicity(labelled: DataFrame, per_class: int = 3000, max_text_bytes: int = 1 << 15) -> dict:
-    """Fit on a bounded, balanced sample of `labelled` (doc_id, text, toxic)."""
+def fit_toxicity(labelled: DataFrame, per_class: int = 3000, class_bytes: int = 1 << 25) -> dict:
+    """Fit on a bounded, balanced sample of `labelled` (doc_id, text, toxic); `training_texts` tells the bounds."""
     known = labelled.filter("toxic IS NOT NULL")
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    sample = balanced_sample(known, "toxic", per_class, max_text_bytes)
-    return fit([hashed_terms(t) for t in sample["text"]], sample["toxic"].to_numpy(float), prior or 0.0)
+    sample = training_texts(known, "toxic", per_class, class_bytes)
+    return fit([hashed_terms(t) for t in sample["text"]], sample["label"].to_numpy(float), prior or 0.0)
 
 
 def toxicity(docs: DataFrame, model: dict) -> Column:

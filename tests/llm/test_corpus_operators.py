@@ -24,7 +24,8 @@ from railprobe.llm import (
     token_files,
     toxicity,
 )
-from railprobe.session import scratch_path
+from railprobe.llm.training_texts import training_texts
+from railprobe.session import materialize, scratch_path
 
 PHRASE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
 # The last columns have names that operators use themselves.
@@ -119,6 +120,32 @@ def test_mix_keeps_all_and_repeats_small_sources(spark, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_every_part_of_the_run_has_the_mix(spark):
+    rows = [(i, "one two three", None, "big" if i < 4000 else "small") for i in range(6000)]
+    mixed = mixing.mix(table(spark, rows), max_repetitions=1.5)
+    parts = mixed.groupBy(F.floor(F.col("place") * 4).alias("part")).agg(
+        F.avg((F.col("source") == "small").cast("double")).alias("small")).collect()
+    whole = mixed.filter("source = 'small'").count() / mixed.count()
+    assert len(parts) == 4 and all(abs(r.small - whole) < 0.03 for r in parts)
+
+
+def test_order_of_a_mix_is_found_again(spark, docs, none):
+    many = docs.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(40)))).withColumn(
+        "doc_id", F.col("copy") * 100 + F.col("doc_id")).withColumn(
+        "source", F.when(F.col("copy") < 30, "big").when(F.col("copy") < 35, "small"))
+    mixed = mixing.mix(many.filter("doc_id % 100 != 18"), max_repetitions=2.0).cache()
+    places = {}
+    for frame in (mixed, mixing.in_order_again(mixed.select(docs.columns))):
+        for r in frame.select("doc_id", "place").orderBy("doc_id", "place").collect():
+            places.setdefault(r.doc_id, []).append(r.place)
+    assert sum(map(len, places.values())) == 2 * mixed.count()
+    assert max(map(len, places.values())) == 4
+    for own in places.values():
+        half = len(own) // 2
+        assert own[:half] == pytest.approx(own[half:], abs=0.1)
+    assert mixing.in_order_again(none).count() == 0
+
+
 def test_token_count_of_odd_texts(spark):
     texts = spark.createDataFrame([(0, None), (1, ""), (2, " \n"), (3, "\na b"), (4, "a  b\tc \n")], "id int, text string")
     counts = dict(texts.select("id", mixing.token_count(F.col("text"))).collect())
@@ -197,6 +224,47 @@ def test_pipeline_keeps_short_and_unusual_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(40), 100, 101}
 
 
+def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, tmp_path):
+    spark.createDataFrame([("long", PHRASE)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = {r.doc_id: r for r in docs.collect()}
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = materialize(stage(spark, left, str(tmp_path)), "stage")
+        assert left.columns == docs.columns
+    kept = left.collect()
+    assert all(r == rows[r.doc_id] for r in kept)
+    ids = {r.doc_id for r in kept}
+    assert ids >= set(range(12)) and not ids & {12, 13, 14, 15, 19, 20, 21}
+    found = corpus_pipeline.as_token_files(spark, left, "").orderBy("start").collect()
+    assert sorted(r.doc_id for r in found) == sorted(r.doc_id for r in kept)
+    assert [r.start for r in found] == [sum(x.n_tokens for x in found[:i]) for i in range(len(found))]
+
+
+def test_languages_and_classes_of_long_texts_are_learned(spark):
+    long = "der und die straße über " * 20_000
+    rows = [(i, long + str(i) if i < 3 else "les étés où ça va ", "de" if i < 3 else "fr") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = training_texts(docs.union(docs), "lang", per_class=10, class_bytes=1 << 20)
+    assert sample["label"].value_counts().to_dict() == {"fr": 10, "de": 2}
+    assert training_texts(docs, "lang", per_class=10, class_bytes=100)["label"].value_counts()["de"] == 1
+    model = language_id.fit_languages(docs)
+    short = docs.limit(1).withColumn("text", F.lit("die straße"))
+    assert short.select(language_id.language(short, model)["lang"]).first()[0] == "de"
+
+
+def test_quality_is_learned_from_words_alone(spark):
+    draw = np.random.default_rng(8)
+    # Made-up words of equal shape: only their letters tell good from poor texts.
+    rows = [(i, " ".join(f"{'abcd'[d % 4]}{'mnop' if i % 2 else 'wxyz'}" for d in draw.integers(0, 4, 30)), i % 2)
+            for i in range(200)]
+    rated = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    graded = rated.select("grade", quality.quality(rated, quality.fit_quality(rated, "grade"), 1)["tail_probability"])
+    assert np.mean([(p >= 0.5) == bool(g) for g, p in graded.collect()]) > 0.97
+    long = "word Word 12, " * 200_000
+    whole, part = quality.pieces(long), quality.pieces("word Word 12, " * 100)
+    assert (whole[1] ** 2).sum() == pytest.approx(1) and set(part[0]) >= set(whole[0])
+
+
 def test_toxicity_and_quality_are_learned(spark, none):
     draw = np.random.default_rng(3)
     words = [f"word{i}" for i in range(300)]

@@ -28,22 +28,30 @@ from pyspark.sql import functions as F
 from railprobe.session import materialize
 
 BRANCHES = 8
-LEVELS = 2
-LEAVES = BRANCHES**LEVELS
+# Levels are added until a leaf holds about so many vectors.
+LEAF_ROWS = 2048
+FEWEST_LEVELS, MOST_LEVELS = 2, 4
+# Rows of the sample for each leaf, if that is more than the sample has anyway.
+SAMPLE_A_LEAF = 8
 CHUNK_ROWS = 4096
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of the vectors that can be compared.
 
-    Left out are null and zero vectors, those with a null or non-finite
-    component, and those whose length is not the most common one.
+    Left out are null and zero vectors, and those with a null or non-finite component.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)) & ~F.isnan(x))
-    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
+    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    common = good.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    return good.filter(F.size("embedding") == (common.d if common else 0))
+
+
+def levels_for(rows: int) -> int:
+    """Levels of the tree of a table, so that the work of a query hardly grows with it."""
+    levels = FEWEST_LEVELS
+    while levels < MOST_LEVELS and rows > LEAF_ROWS * BRANCHES**levels:
+        levels += 1
+    return levels
 
 
 def lengthened(x: np.ndarray, longest: float) -> np.ndarray:
@@ -56,11 +64,11 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (x**2).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres**2).sum(axis=1)
 
 
-def fit_tree(sample: np.ndarray, rounds: int = 10, seed: int = 42) -> list[np.ndarray]:
+def fit_tree(sample: np.ndarray, depth: int = FEWEST_LEVELS, rounds: int = 10, seed: int = 42) -> list[np.ndarray]:
     """The centres of each level; the children of node i are nodes i * BRANCHES and following."""
     draw = np.random.default_rng(seed)
     levels, member = [], np.zeros(len(sample), dtype=np.int64)
-    for level in range(LEVELS):
+    for level in range(depth):
         centres, new = [], np.zeros(len(sample), dtype=np.int64)
         for node in range(BRANCHES**level):
             own = np.flatnonzero(member == node)
@@ -79,12 +87,15 @@ def fit_tree(sample: np.ndarray, rounds: int = 10, seed: int = 42) -> list[np.nd
 
 
 def leaf_of(x: np.ndarray, tree: list[np.ndarray]) -> np.ndarray:
-    """The leaf under which each vector is filed."""
+    """The leaf under which each vector is filed: the nearest child at every level."""
     node = np.zeros(len(x), dtype=np.int64)
     for centres in tree:
-        apart = _distances(x, centres)
-        of = np.arange(len(centres)) // BRANCHES
-        node = np.where(of[None, :] == node[:, None], apart, np.inf).argmin(axis=1)
+        below = np.zeros_like(node)
+        for parent in np.unique(node):
+            own = node == parent
+            children = centres[parent * BRANCHES:(parent + 1) * BRANCHES]
+            below[own] = parent * BRANCHES + _distances(x[own], children).argmin(axis=1)
+        node = below
     return node
 
 
@@ -148,7 +159,7 @@ def calibrated_visits(filed: DataFrame, longest: float, tree: list[np.ndarray],
                                         "leaf": [leaf[i] for i in near]})
 
     true = _ranked(filed.mapInPandas(exact, "query_id long, vec_id long, score double, leaf int"), k).toPandas()
-    turn = [{leaf: i for i, leaf in enumerate(best_bins(q, longest, tree, LEAVES))} for q in queries]
+    turn = [{leaf: i for i, leaf in enumerate(best_bins(q, longest, tree, len(tree[-1])))} for q in queries]
     opened = np.sort([turn[q][leaf] for q, leaf in zip(true["query_id"], true["leaf"])])
     return int(opened[int(np.ceil(recall * len(opened))) - 1]) + 1 if len(opened) else 1
 
@@ -160,16 +171,29 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95,
     `score` is the inner product in double precision. A query is no neighbour
     of itself; its copies are. At most `sample_rows` vectors reach the driver
     to fit the tree, and `calibration_queries` queries to set the number of
-    visits. Ids are taken to be unique. Columns but vec_id and embedding are
-    not read.
+    visits; the sample of a large table has `SAMPLE_A_LEAF` rows for each leaf,
+    32,768 at most. Ids are taken to be unique. Vectors are compared with those
+    that have as many components. Columns but vec_id and embedding are not read.
     """
     good = materialize(usable_vectors(vectors), "vectors")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    longest = good.agg(F.max(length)).first()[0] or 0.0
+    kinds = good.groupBy(F.size("embedding").alias("components")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(length).alias("longest")).filter("rows > 1").collect()
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for kind in sorted(kinds):
+        alike = good.filter(F.size("embedding") == kind.components)
+        found = found.union(_nearest_alike(alike, is_query, k, recall, kind.rows, kind.longest, sample_rows,
+                                           calibration_queries))
+    return found
+
+
+def _nearest_alike(good: DataFrame, is_query, k: int, recall: float, rows: int, longest: float, sample_rows: int,
+                   calibration_queries: int) -> DataFrame:
+    """`nearest` for vectors with equally many components, of which there are `rows`."""
+    depth = levels_for(rows)
+    sample_rows = max(sample_rows, SAMPLE_A_LEAF * BRANCHES**depth)
     drawn = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    if not len(drawn):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    tree = fit_tree(lengthened(_matrix(drawn["embedding"]), longest))
+    tree = fit_tree(lengthened(_matrix(drawn["embedding"]), longest), depth)
 
     @F.pandas_udf("int")
     def leaf(column: pd.Series) -> pd.Series:
@@ -183,7 +207,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95,
     visits = calibrated_visits(filed, longest, tree, trial["vec_id"].to_numpy(),
                                _matrix(trial["embedding"]) if len(trial) else np.zeros((0, 1)), k, recall)
 
-    sizes = np.zeros(LEAVES, dtype=np.int64)
+    sizes = np.zeros(BRANCHES**depth, dtype=np.int64)
     for row in filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect():
         sizes[row.leaf] = row.n
 
@@ -194,11 +218,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95,
 
     # Leaves and the queries that open them meet as packed rows, so that a full leaf is many small units of work.
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        chunks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("leaf")) / CHUNK_ROWS)
-        return (rows.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunks)).groupBy("leaf", "chunk")
-                .agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name)).select("leaf", name))
-
-    opened = queries.select("vec_id", "embedding", F.explode(bins("embedding")).alias("leaf"))
+        # One row for each leaf, 4096 at most.
+        chunks = rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("chunks"))
+        return (rows.join(F.broadcast(chunks), "leaf").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), "chunks"))
+                .groupBy("leaf", "chunk").agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name))
+                .select("leaf", name))
+
+    opened = materialize(queries.select("vec_id", "embedding", F.explode(bins("embedding")).alias("leaf")),
+                         "opened-leaves")
     pairs = packed(filed, "own").join(packed(opened, "asking"), "leaf").select("own", "asking")
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

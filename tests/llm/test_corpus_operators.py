@@ -319,3 +319,27 @@ def test_nearest_neighbours_fill_every_result(spark):
                                     "vec_id long, embedding array<double>")
     found = nearest_neighbours.nearest(vectors, F.col("vec_id") < 2030, k=20).groupBy("query_id").count().collect()
     assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(2030), 20)
+
+
+def test_nearest_neighbours_of_a_deeper_tree(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "LEAF_ROWS", 20)
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(60, 6))[draw.integers(0, 60, 4000)] + 0.2 * draw.normal(size=(4000, 6))
+    short = draw.normal(size=(30, 3))  # vectors of another length are searched among themselves
+    vectors = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate([*x, *short])],
+                                    "vec_id long, embedding array<double>")
+    assert nearest_neighbours.levels_for(1000) == 2 and nearest_neighbours.levels_for(4000) == 3
+    found: dict = {}
+    # More queries than calibration uses, so that most were not seen by it.
+    for r in nearest_neighbours.nearest(vectors, F.col("vec_id") % 5 == 0, k=10, calibration_queries=100).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == set(range(0, 4030, 5))
+    met = 0
+    for q, near in found.items():
+        own, first = (x, 0) if q < 4000 else (short, 4000)
+        score = own @ own[q - first]
+        score[q - first] = -np.inf
+        best = {int(i) + first for i in np.argsort(-score)[:10]}
+        assert all((i < 4000) == (q < 4000) for i in near)
+        met += len(near & best)
+    assert met / (10 * len(found)) >= 0.9

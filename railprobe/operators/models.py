@@ -1,6 +1,7 @@
 """Classifiers on pyspark.ml: flat, per group, one-vs-rest and hierarchical.
 
-Every fit is a distributed `pyspark.ml` job; rows never leave the JVM.
+Every fit is a distributed `pyspark.ml` job; rows leave the JVM only to be
+mapped to random waves, in Arrow batches.
 Only the label dictionary (the distinct label values) and model
 parameters reach the driver. Predictions are turned back into label text
 with a literal array lookup, so scoring stays one narrow `transform`.
@@ -17,6 +18,8 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -25,7 +28,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,6 +152,36 @@ def linear_svm_one_vs_rest(train: DataFrame, test: DataFrame, features: list[str
     return scored.select(*keep, best.alias("prediction"))
 
 
+def random_waves(df: DataFrame, features: list[str], mean: list[float], spread: list[float], waves: int,
+                 seed: int, out: str) -> DataFrame:
+    """Add the vector `out`: cosines of random projections of the standardised features.
+
+    The inner product of two such vectors is close to a Gaussian of their
+    distance, exp(-d^2 / number of features), so that a flat border between
+    these vectors is a curved one between the features.
+    """
+    draw = np.random.default_rng(seed)
+    turn = draw.normal(0, np.sqrt(2 / len(features)), (len(features), waves))
+    shift = draw.uniform(0, 2 * np.pi, waves)
+
+    @F.pandas_udf("array<double>")
+    def project(rows: pd.DataFrame) -> pd.Series:
+        x = (rows.to_numpy(float) - mean) / spread
+        return pd.Series(list(np.sqrt(2 / waves) * np.cos(x @ turn + shift)), dtype=object)
+
+    return df.withColumn(out, array_to_vector(project(F.struct(*[F.col(f).cast("double") for f in features]))))
+
+
+def curved_svm_one_vs_rest(train: DataFrame, test: DataFrame, features: list[str], label: str, keep: list[str],
+                           waves: int = 100, max_iter: int = 30, reg: float = 1e-3, seed: int = 42) -> DataFrame:
+    """`linear_svm_one_vs_rest` on random waves of the features, which separates classes that no line can."""
+    told = train.agg(*[F.avg(f) for f in features], *[F.stddev(f) for f in features]).first()
+    mean = [v or 0.0 for v in told[:len(features)]]
+    spread = [v or 1.0 for v in told[len(features):]]  # a constant feature stays 0
+    train, test = (random_waves(df, features, mean, spread, waves, seed, "_waves") for df in (train, test))
+    return linear_svm_one_vs_rest(train, test, ["_waves"], label, keep, max_iter=max_iter, reg=reg)
+
+
 def fit_label_indexer(train: DataFrame, label: str) -> tuple[StringIndexerModel, list[str]]:
     """The indexer of the labels of the train rows, in ascending order, and the labels.
 

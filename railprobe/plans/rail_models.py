@@ -73,6 +73,12 @@ def svm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.linear_svm_one_vs_rest(_train(rows), _test(rows), FOUR, S.label, keep=[S.id_col, S.label])
 
 
+def curved_svm_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-vector machines with curved borders, one against the rest per type, on the same four features."""
+    rows = model_rows(spark, data_dir, FOUR)
+    return models.curved_svm_one_vs_rest(_train(rows), _test(rows), FOUR, S.label, keep=[S.id_col, S.label])
+
+
 def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact 5-nearest vote on unscaled size, mgt, age."""
     rows = model_rows(spark, data_dir, THREE)

@@ -6,11 +6,12 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from railprobe.functions.hashing import poisson_count
-from railprobe.operators import knn, regions
+from railprobe.operators import kmeans, knn, models, regions
 from railprobe.plans import rail_models, reference_sql
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -119,6 +120,37 @@ def test_kmeans_keeps_cheapest_run(spark, sf01):
         assert math.isclose(r["distance"], min(d), rel_tol=1e-9) and r["cluster"] == d.index(min(d))
 
 
+def test_kmeans_runs_follow_a_plain_version(spark):
+    draw = np.random.default_rng(2)
+    x = np.round(draw.normal(size=(400, 2)) + draw.choice([0, 8, 16], 400)[:, None], 1)
+    x[200:300] = x[200]  # one very common vector
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double")
+    for run in kmeans.kmeans_runs(df, ["a", "b"], k=3, max_iter=50, runs=4):
+        centres = np.array(run.centres)
+        apart = ((x[:, None] - centres) ** 2).sum(axis=2)
+        near = apart.argmin(axis=1)
+        assert run.sizes == np.bincount(near, minlength=3).tolist() and math.isclose(run.cost, apart.min(axis=1).sum())
+        assert np.allclose(centres, [x[near == j].mean(axis=0) for j in range(3)], atol=1e-3)
+    assert [len(r.centres) for r in kmeans.kmeans_runs(df.limit(0), ["a", "b"], runs=2)] == [0, 0]
+    assert kmeans.kmeans_runs(df.limit(1), ["a", "b"], runs=1)[0].sizes == [1]
+
+
+def test_curved_svm_separates_rings(spark):
+    draw = np.random.default_rng(3)
+    rows = []
+    for i in range(600):
+        angle, radius = draw.uniform(0, 2 * np.pi), (1.0 if i % 2 else 3.0) + draw.normal(0, 0.2)
+        rows.append((i, "inner" if i % 2 else "outer", radius * math.cos(angle), radius * math.sin(angle), 5.0))
+    df = spark.createDataFrame(rows, "id int, kind string, x double, y double, constant double")
+    train, test = df.filter("id < 400"), df.filter("id >= 400")
+    right = {}
+    for fit in (models.linear_svm_one_vs_rest, models.curved_svm_one_vs_rest):
+        out = fit(train, test, ["x", "y", "constant"], "kind", ["id", "kind"]).collect()
+        right[fit] = np.mean([r["kind"] == r["prediction"] for r in out])
+        assert len(out) == 200
+    assert right[models.linear_svm_one_vs_rest] < 0.8 and right[models.curved_svm_one_vs_rest] > 0.97
+
+
 def test_per_group_trees_report_every_group(spark, sf01):
     out = rows_of(rail_models.tree_per_division(spark, sf01))
     divisions = {r[0] for r in spark.read.parquet(f"{sf01}/rail_defects.parquet").select(

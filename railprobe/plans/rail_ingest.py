@@ -13,7 +13,7 @@ from railprobe.operators import features
 from railprobe.plans.spec import RAIL_SPEC
 from railprobe.session import materialize, scratch_path
 from railprobe.sources import csv_sink, libsvm, workbooks
-from railprobe.sources.tables import RAIL, WORKBOOKS, read_table
+from railprobe.sources.tables import RAIL, WORKBOOKS, read_table, stream_path
 from railprobe.streaming import label_counts
 
 # The rail columns of a workbook, in header order, as named after conversion.
@@ -32,8 +32,8 @@ def workbook_ingest_once(spark: SparkSession, data_dir: str, target: str | None
     """
     target = target or scratch_path(spark, "workbooks")
     checkpoint = checkpoint or f"{target}/_stream"
-    return workbooks.ingest_workbooks_once(spark, data_dir, target, checkpoint, WORKBOOK_COLUMNS,
-                                           WORKBOOK_NUMERIC, pattern=f"{WORKBOOKS}.parquet")
+    return workbooks.ingest_workbooks_once(spark, stream_path(data_dir, WORKBOOKS), target, checkpoint,
+                                           WORKBOOK_COLUMNS, WORKBOOK_NUMERIC)
 
 
 def load_rail_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -90,5 +90,5 @@ def label_counts_stream(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_path(spark, "label-counts")
     checkpoint = checkpoint or f"{output}_stream"
     schema = read_table(spark, data_dir, RAIL).schema
-    return label_counts.running_label_counts(spark, data_dir, schema, RAIL_SPEC.label, output, checkpoint,
-                                             pattern=f"{RAIL}.parquet")
+    return label_counts.running_label_counts(spark, stream_path(data_dir, RAIL), schema, RAIL_SPEC.label, output,
+                                             checkpoint)

@@ -60,6 +60,16 @@ def test_label_stream_restart_gives_same_result(spark, odd):
     assert sum(r[1] for r in first) == spark.read.parquet(f"{odd}/rail_defects.parquet").count()
 
 
+def test_streams_read_tables_of_many_files(spark, sf001):
+    folder = scratch_path(spark, "tables-of-many-files")
+    for name in ("rail_defects", "workbooks"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (rail_ingest.label_counts_stream, rail_ingest.workbook_ingest_once):
+        want = rows_of(job(spark, sf001))
+        assert want
+        assert_same_rows(rows_of(job(spark, folder)), want)
+
+
 def test_export_lines_match_csv_module(spark, odd):
     run = geometry_exports.geometry_export_run(spark, odd)
     lines = duckdb.connect().execute(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railprobe.functions.hashing import poisson_count
-from railprobe.operators import kmeans, knn, models, regions
+from railprobe.operators import descent, kmeans, knn, models, regions
 from railprobe.plans import rail_models, reference_sql
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -151,6 +151,24 @@ def test_curved_svm_separates_rings(spark):
     assert right[models.linear_svm_one_vs_rest] < 0.8 and right[models.curved_svm_one_vs_rest] > 0.97
 
 
+def test_passes_do_not_grow_with_labels(spark, monkeypatch):
+    """All labels learn from the same passes, and few labels as well as many are told apart."""
+    draw, passes, whole = np.random.default_rng(5), [], descent.total
+    monkeypatch.setattr(descent, "total", lambda *args: passes.append(1) or whole(*args))
+    needed = []
+    for labels in (3, 12):
+        rows = []
+        for i in range(100 * labels):
+            angle = 2 * np.pi * (i % labels) / labels
+            rows.append((i, f"t{i % labels:02}", 9 * math.cos(angle) + draw.normal(0, 0.1), 9 * math.sin(angle) + draw.normal(0, 0.1)))
+        df = spark.createDataFrame(rows, "id int, kind string, x double, y double")
+        passes.clear()
+        out = models.linear_svm_one_vs_rest(df, df, ["x", "y"], "kind", ["id", "kind"], max_iter=10, reg=1e-3)
+        needed.append(len(passes))
+        assert out.count() == len(rows) and (labels > 3 or out.filter("kind != prediction").count() == 0)
+    assert needed[1] < 2 * needed[0] + 20
+
+
 def test_per_group_trees_report_every_group(spark, sf01):
     out = rows_of(rail_models.tree_per_division(spark, sf01))
     divisions = {r[0] for r in spark.read.parquet(f"{sf01}/rail_defects.parquet").select(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
+from railprobe.operators import models
 from railprobe.operators.binned_trees import predict_with_deep_tree
 
 
@@ -39,3 +41,15 @@ def test_a_deep_tree_knows_every_cell_however_it_is_grown(spark, monkeypatch):
     small, large = ({(r.id, r.prediction) for r in predict_with_deep_tree(
         train, test, ["a", "b"], "label", ["id"], 3, "y", (n, n)).collect()} for n in (20_000, 1))
     assert small == large
+
+
+def test_trees_of_all_classes_share_their_reading_of_the_rows(spark, monkeypatch):
+    """Each class's tree learns from counted cells, far fewer than the rows."""
+    learned, fit = [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda tree, df: learned.append(df.count()) or fit(tree, df))
+    rows = noisy_rows(spark, 6000).cache()
+    fitted = models.fit_one_vs_rest(rows.filter("NOT is_test"), ["a", "b"], "label", ["x", "y", "z"], max_depth=8)
+    assert len(learned) == 3 and max(learned) <= 2 * 20 * 20
+    told = models.shortlist(rows.filter("is_test"), fitted, keep=["id", "label"])
+    assert told.count() == 1500
+    assert told.agg(F.avg(F.array_contains("shortlist", F.col("label")).cast("double"))).first()[0] > 0.7

@@ -66,9 +66,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def as_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token files of all documents in the order of the mix, described by (doc_id, start, n_tokens, ids_crc32)."""
-    path = scratch_path(spark, "token-files")
-    token_files.write_token_files(mixing.in_order_again(docs), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
-                                  order="place")
+    path, tokenizer = scratch_path(spark, "token-files"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    # Encoded first, since ids take less room than texts in the shuffles that follow.
+    ordered = mixing.in_order_again(token_files.with_packed_ids(docs, tokenizer), content="packed_ids")
+    token_files.write_token_files(ordered, path, tokenizer, order="place")
     return token_files.read_token_files(path, spark)
 
 

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -176,6 +177,15 @@ def test_token_files_round_trip(spark, docs, none, unit):
     assert token_files.read_token_files(path, spark).count() == 0
 
 
+def test_texts_are_packed_a_few_at_a_time():
+    texts, made = pa.array(["a", None, "bc"] * 1000), []
+    parts = token_files.packed_in_parts(texts, lambda text: made.append(text) or np.array([len(text), 7], "<u4").tobytes(), 2)
+    first = next(parts)
+    assert len(first) == len(made) == token_files.TEXTS_AT_ONCE
+    packed = [*first.to_pylist(), *(value for part in parts for value in part.to_pylist())]
+    assert [np.frombuffer(token_files.unpacked(p), "<u4").tolist() for p in packed] == [[1, 7], [0, 7], [2, 7]] * 1000
+
+
 def test_language_model_counts_and_probabilities(docs, none):
     training = F.col("doc_id") % 5 != 1
     found = {r.doc_id: r for r in interpolated_lm.score_texts(docs, training).collect()}

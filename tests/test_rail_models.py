@@ -169,6 +169,22 @@ def test_passes_do_not_grow_with_labels(spark, monkeypatch):
     assert needed[1] < 2 * needed[0] + 20
 
 
+def test_long_tables_need_few_whole_passes_for_the_same_borders(spark, monkeypatch):
+    draw, passes, whole, borders = np.random.default_rng(6), [], descent.total, []
+    rows = [(f"t{i % 3}", *map(float, draw.normal(size=2) + (2 * (i % 3), i % 2))) for i in range(4000)]
+    df = spark.createDataFrame(rows, "kind string, x double, y double")
+    blocks = descent.numeric_blocks(df, ["x", "y"], "kind", ["t0", "t1", "t2"])
+    monkeypatch.setattr(descent, "total", lambda part, of_block: passes.append(part is blocks) or whole(part, of_block))
+    needed = []
+    for first_rows in (4000, 500):
+        monkeypatch.setattr(descent, "FIRST_ROWS", first_rows)
+        passes.clear()
+        borders.append(np.vstack(descent.svm_borders(blocks, lambda x: x, 3, 100, 0.01)))
+        needed.append(sum(passes))
+    assert needed[1] < needed[0]
+    assert np.allclose(*borders, atol=0.02)
+
+
 def test_per_group_trees_report_every_group(spark, sf01):
     out = rows_of(rail_models.tree_per_division(spark, sf01))
     divisions = {r[0] for r in spark.read.parquet(f"{sf01}/rail_defects.parquet").select(

@@ -185,6 +185,15 @@ def test_long_tables_need_few_whole_passes_for_the_same_borders(spark, monkeypat
     assert np.allclose(*borders, atol=0.02)
 
 
+def test_all_train_rows_are_shuffled_once(spark, capsys):
+    train = spark.createDataFrame([(0, 1.0, i // 2, "a", 1) for i in range(8)], "key int, x0 double, id long, label string, w long")
+    found = knn.collapse_train(train, 3)
+    assert [r["id"] for r in found.first()["entries"]] == [0, 0, 1]
+    found.explain()
+    # The second shuffle has what is left of each vector.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_per_group_trees_report_every_group(spark, sf01):
     out = rows_of(rail_models.tree_per_division(spark, sf01))
     divisions = {r[0] for r in spark.read.parquet(f"{sf01}/rail_defects.parquet").select(

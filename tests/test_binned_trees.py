@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from railprobe.operators import models
 from railprobe.operators.binned_trees import predict_with_deep_tree
+from railprobe.operators.yes_no_trees import list_labels
 
 
 def noisy_rows(spark, n: int):
@@ -53,3 +54,16 @@ def test_trees_of_all_classes_share_their_reading_of_the_rows(spark, monkeypatch
     told = models.shortlist(rows.filter("is_test"), fitted, keep=["id", "label"])
     assert told.count() == 1500
     assert told.agg(F.avg(F.array_contains("shortlist", F.col("label")).cast("double"))).first()[0] > 0.7
+
+
+def test_yes_no_trees_grow_together_and_list_what_single_trees_say(spark, monkeypatch):
+    """Lists equal those of one Spark tree per label, without a fit for each label."""
+    rows = noisy_rows(spark, 3000).cache()
+    train, test, labels = rows.filter("NOT is_test"), rows.filter("is_test"), ["x", "y", "z"]
+    single = models.shortlist(test, models.fit_one_vs_rest(train, ["a", "b"], "label", labels), keep=["id"])
+    want = sorted((r.id, r.shortlist) for r in single.collect())
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", None)
+    got = sorted((r.id, r.shortlist) for r in list_labels(train, test, ["a", "b"], "label", labels, ["id"]).collect())
+    assert got == want and any(listed for _, listed in got)
+    nothing = list_labels(train.limit(0), test, ["a", "b"], "label", [], ["id"])
+    assert {tuple(r.shortlist) for r in nothing.collect()} == {()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railprobe.operators import models
 from railprobe.operators.binned_trees import predict_with_deep_tree
 from railprobe.operators.yes_no_trees import list_labels
+from railprobe.plans import rail_models
 
 
 def noisy_rows(spark, n: int):
@@ -67,3 +68,14 @@ def test_yes_no_trees_grow_together_and_list_what_single_trees_say(spark, monkey
     assert got == want and any(listed for _, listed in got)
     nothing = list_labels(train.limit(0), test, ["a", "b"], "label", [], ["id"])
     assert {tuple(r.shortlist) for r in nothing.collect()} == {()}
+
+
+def test_preview_of_shortlists_fits_no_tree_for_a_single_type(spark, monkeypatch, tmp_path):
+    draw = np.random.default_rng(5)
+    rows = [(i, "ABC"[i % 3], float(10 * (i % 3) + draw.integers(0, 9)), 132.0, 20.0, 30.0) for i in range(300)]
+    spark.createDataFrame(rows, "defect_id long, defect_type string, size double, weight double, mgt double, age double"
+                          ).write.parquet(f"{tmp_path}/rail_defects.parquet")
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", None)
+    told = rail_models.prediction_preview(spark, str(tmp_path)).collect()
+    assert [r.n for r in told] == list(range(1, 21))
+    assert all(r.shortlist_text == r.defect_type for r in told)
